@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.apply_changes import latest_state
+from orderflow.operators.apply_changes import latest_state, merge_into_state
 from orderflow.operators.audit import quality_summary as summarize_quality
 from orderflow.operators.audit import schema_audit as audit_schema
 from orderflow.operators.changes import CHANGE_LOG_EXPECTATIONS, to_changes
@@ -44,7 +44,7 @@ from orderflow.operators.standardize import standardize
 from orderflow.operators.validate import REJECTION_REASONS, quarantine, valid_rows, with_rejection_reason
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.store import TableStore
-from orderflow.sources.tables import read_order_events
+from orderflow.sources.tables import read_order_events, read_stored_state
 
 # Rules declared on the deduplicated table (warn only).
 FINAL_EXPECTATIONS = {
@@ -304,6 +304,8 @@ __all__ = [
     "expectation_log",
     "final_orders",
     "latest_order_state",
+    "merge_changes_into_state",
+    "merge_into_state_table",
     "order_change_log",
     "quality_summary",
     "quarantine_orders",
@@ -313,3 +315,22 @@ __all__ = [
     "schema_audit",
     "standardize_orders",
 ]
+
+
+def merge_changes_into_state(store: TableStore, name: str, changes: DataFrame) -> DataFrame:
+    """Merge change-log rows into the stored latest-state table ``name``:
+    the merged state is written as the table's new version and returned."""
+    merged = merge_into_state(store.read(name), changes)
+    store.write(name, merged, CLUSTER_BY["latest_order_state"])
+    return store.read(name)
+
+
+def merge_into_state_table(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert the change log of ``order_events`` into the stored state table.
+
+    The stored state is first published unchanged as the target's current
+    version, then merged with the new events."""
+    job = _job(spark, store)
+    job.store.write("order_lines_state", read_stored_state(spark, base_dir), CLUSTER_BY["latest_order_state"])
+    changes = build_changes(standardize(read_order_events(spark, base_dir)))
+    return merge_changes_into_state(job.store, "order_lines_state", changes)
