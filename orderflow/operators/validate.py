@@ -12,6 +12,18 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import is_blank
 
 
+# Rejection reasons in priority order: the first broken rule names a row.
+REJECTION_REASONS = [
+    "rescued_data_present",
+    "missing_invoice_no",
+    "missing_stock_code",
+    "invalid_description",
+    "invalid_invoice_timestamp",
+    "invalid_quantity",
+    "invalid_unit_price",
+]
+
+
 def validation_rules() -> list[tuple[str, Column]]:
     """(reason, condition that breaks the rule), in priority order.
 
@@ -19,21 +31,16 @@ def validation_rules() -> list[tuple[str, Column]]:
     or zero price, a negative quantity and a NULL customer, country or status
     all pass.
     """
-    return [
-        ("rescued_data_present", F.col("has_rescued_data")),
-        ("missing_invoice_no", is_blank("invoice_no")),
-        ("missing_stock_code", is_blank("stock_code")),
-        (
-            "invalid_description",
-            is_blank("product_description") | (F.col("product_description") == F.lit("?")),
-        ),
-        ("invalid_invoice_timestamp", F.col("invoice_timestamp").isNull()),
-        ("invalid_quantity", F.col("quantity").isNull() | (F.col("quantity") == 0)),
-        ("invalid_unit_price", F.col("unit_price").isNull() | (F.col("unit_price") < 0)),
+    broken = [
+        F.col("has_rescued_data"),
+        is_blank("invoice_no"),
+        is_blank("stock_code"),
+        is_blank("product_description") | (F.col("product_description") == F.lit("?")),
+        F.col("invoice_timestamp").isNull(),
+        F.col("quantity").isNull() | (F.col("quantity") == 0),
+        F.col("unit_price").isNull() | (F.col("unit_price") < 0),
     ]
-
-
-REJECTION_REASONS = [name for name, _ in validation_rules()]
+    return list(zip(REJECTION_REASONS, broken))
 
 
 def rejection_reason() -> Column:
