@@ -132,9 +132,13 @@ def parse_csv_rows(
     parsed = texts.select(
         *keep,
         *[F.when(~F.col("_malformed"), typed[name]).alias(name) for name in types],
-        F.when(F.size(rescued_map) > 0, rescued_map).alias("_rescued_map"),
+        rescued_map.alias("_all_rescued"),
     )
-    return parsed.withColumn("_rescued_data", F.to_json("_rescued_map"))
+    rescued_cols = [c for c in parsed.columns if c != "_all_rescued"]
+    nonempty = parsed.select(
+        *rescued_cols, F.when(F.size("_all_rescued") > 0, F.col("_all_rescued")).alias("_rescued_map")
+    )
+    return nonempty.withColumn("_rescued_data", F.to_json("_rescued_map"))
 
 
 def raw_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -49,7 +49,7 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
     )
     well_formed = data_lines(with_headers(lines)).filter(field_count(F.col("line")) == field_count(F.col("header")))
     values = well_formed.select(
-        F.explode(
+        F.explode_outer(
             F.arrays_zip(field_values(F.col("header")).alias("n"), field_values(F.col("line")).alias("v"))
         ).alias("f")
     ).select(F.col("f.n").alias("column_name"), F.col("f.v").alias("value"))
@@ -125,8 +125,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def rescued_values(lines: DataFrame) -> DataFrame:
     """Per file and rescued field: rows and the smallest raw text."""
     parsed = parse_csv_rows(data_lines(with_headers(lines)), keep=["file_name"])
-    fields = parsed.filter(F.col("_rescued_map").isNotNull()).select(
-        "file_name", F.explode("_rescued_map").alias("field_name", "value")
+    # explode_outer: a plain explode makes the optimizer push a "map not
+    # empty" filter below the parse, which would evaluate the parse twice.
+    fields = parsed.select("file_name", F.explode_outer("_rescued_map").alias("field_name", "value")).filter(
+        F.col("field_name").isNotNull()
     )
     return fields.groupBy("file_name", "field_name").agg(
         F.count(F.lit(1)).alias("rescued_rows"),

@@ -34,7 +34,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     return per_file.select(
         "file_name",
         F.col("_lines")[0].alias("header"),
-        F.posexplode("_lines").alias("_pos", "line"),
+        # The outer form keeps the optimizer from re-splitting the file
+        # content in an inferred "not empty" filter.
+        F.posexplode_outer("_lines").alias("_pos", "line"),
     ).select("file_name", "header", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

@@ -84,6 +84,20 @@ LANDING_LINES_SCHEMA = StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work at least one task per core.
+
+    A scan of one unsplittable file (a single Parquet row group, say) runs
+    as one task; such inputs are redistributed round-robin so parsing and
+    partial aggregation use the whole cluster. Inputs that already have as
+    many partitions as the cluster has cores are returned unchanged, so large
+    tables pay no extra shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -95,11 +109,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw order events, projected onto the fixed raw schema."""
     df = read_table(spark, base_dir, "order_events")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    return spread(df.select([df[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]))
 
 
 def read_landing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "landing_lines").select(LANDING_LINES_SCHEMA.fieldNames())
+    return spread(read_table(spark, base_dir, "landing_lines").select(LANDING_LINES_SCHEMA.fieldNames()))
 
 
 def read_stored_state(spark: SparkSession, base_dir: str) -> DataFrame:
