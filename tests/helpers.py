@@ -36,3 +36,9 @@ def raw_df(spark, *rows):
 
 def ts(text: str) -> datetime:
     return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+
+
+def canonical(df):
+    """Rows of ``df`` as a sorted list of tuples, NaN made comparable."""
+    rows = [tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()]
+    return sorted(rows, key=repr)
