@@ -33,6 +33,7 @@ from orderflow.operators.expectations import (
     check_fail_rules,
     count_violations,
     expectations,
+    violation_columns,
     violation_report,
 )
 from orderflow.operators.sales import (
@@ -151,15 +152,22 @@ class OrderTablesJob:
         self.spark = spark
         self.store = store
         self.expectation_counts: list[tuple[str, str, str, int, int]] = []
-
-    def _publish(self, name: str, df: DataFrame) -> DataFrame:
-        self.store.write(name, df, CLUSTER_BY.get(name))
+        self.last_counts: dict[str, int] = {}
+
+    def _publish(
+        self, name: str, df: DataFrame, dataset: str | None = None, rules: list[Expectation] | None = None
+    ) -> DataFrame:
+        """Write ``df`` as a new version of ``name``, counting ``rules`` on the
+        written rows in the same pass, and read it back."""
+        counts = self.store.write(name, df, CLUSTER_BY.get(name), violation_columns(rules) if rules else None)
+        if rules:
+            self._log(dataset or name, rules, counts)
         return self.store.read(name)
 
-    def _record(self, dataset: str, df: DataFrame, rules: list[Expectation]) -> dict[str, int]:
-        counts = count_violations(df, rules)
+    def _log(self, dataset: str, rules: list[Expectation], counts: dict[str, int]) -> dict[str, int]:
         for r in rules:
             self.expectation_counts.append((dataset, r.name, r.action, counts["checked_rows"], counts[r.name]))
+        self.last_counts = counts
         return counts
 
     def standardized(self, raw: DataFrame) -> DataFrame:
@@ -169,25 +177,25 @@ class OrderTablesJob:
         return self._publish("quarantine_orders", quarantine(clean))
 
     def final(self, clean: DataFrame) -> DataFrame:
-        final = self._publish("final_orders", build_final(clean))
-        self._record("final_orders", final, final_rules())
-        return final
+        return self._publish("final_orders", build_final(clean), "final_orders", final_rules())
 
     def changes(self, clean: DataFrame) -> DataFrame:
-        changes = self._publish("order_change_log", build_changes(clean))
-        self._record("order_change_log", changes, change_log_rules())
-        return changes
+        return self._publish("order_change_log", build_changes(clean), "order_change_log", change_log_rules())
 
     def latest(self, changes: DataFrame) -> DataFrame:
-        return self._publish("latest_order_state", latest_state(changes))
-
-    def daily_sales(self, latest: DataFrame) -> DataFrame:
+        """Store the latest state; the rules daily sales checks on its input
+        rows are counted while writing it."""
+        return self._publish("latest_order_state", latest_state(changes), "daily_sales", sales_input_rules())
+
+    def daily_sales(self, latest: DataFrame, input_counts: dict[str, int] | None = None) -> DataFrame:
+        """Check the input rules (counted now unless given), stop before
+        writing on a failed ``fail`` rule, then store sales and count the
+        output rule while writing."""
         input_rules = sales_input_rules()
-        counts = self._record("daily_sales", latest, input_rules)
-        check_fail_rules("daily_sales", counts, input_rules)
-        sales = self._publish("daily_sales", build_daily_sales(latest))
-        self._record("daily_sales", sales, sales_output_rules())
-        return sales
+        if input_counts is None:
+            input_counts = self._log("daily_sales", input_rules, count_violations(latest, input_rules))
+        check_fail_rules("daily_sales", input_counts, input_rules)
+        return self._publish("daily_sales", build_daily_sales(latest), "daily_sales", sales_output_rules())
 
     def schema_audit(self, raw: DataFrame, clean: DataFrame) -> DataFrame:
         return self._publish("schema_audit", audit_schema(raw, clean))
@@ -210,10 +218,11 @@ class OrderTablesJob:
         final = self.final(clean)
         changes = self.changes(clean)
         latest = self.latest(changes)
+        latest_counts = self.last_counts
         self.schema_audit(raw, clean)
         self.quality_summary(clean, rejected, final, changes, latest)
         try:
-            sales = self.daily_sales(latest)
+            sales = self.daily_sales(latest, latest_counts)
         finally:
             self.expectation_log()
         return sales

@@ -17,7 +17,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SUCCESS = "_SUCCESS"
 
@@ -66,12 +66,27 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def write(self, name: str, df: DataFrame, cluster_by: Sequence[str] | None = None) -> str:
-        """Publish ``df`` as the newest version of ``name``; returns its folder."""
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        cluster_by: Sequence[str] | None = None,
+        metrics: Sequence[Column] | None = None,
+    ) -> dict[str, int]:
+        """Publish ``df`` as the newest version of ``name``.
+
+        ``metrics`` (aggregate expressions) are observed on the written rows
+        in the same pass and returned. They are attached after the range
+        partitioning, whose sampling job would otherwise count rows twice."""
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(name)}/{version}"
-        clustered(df, cluster_by).write.mode("errorifexists").parquet(target)
-        return target
+        out = clustered(df, cluster_by)
+        observation = None
+        if metrics:
+            observation = Observation(f"{name}_{version}")
+            out = out.observe(observation, *metrics)
+        out.write.mode("errorifexists").parquet(target)
+        return {k: int(v) for k, v in observation.get.items()} if observation else {}
 
     def read(self, name: str, back: int = 0) -> DataFrame:
         """The newest version (``back=0``) or an earlier one (``back=1``...)."""
