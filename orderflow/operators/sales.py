@@ -58,7 +58,11 @@ def daily_sales_measures(latest: DataFrame) -> DataFrame:
         round_money("_avg_price").alias("avg_unit_price"),
         "promo_order_lines_count",
         "latest_invoice_ts",
-        round_money(F.col("_gross") / F.greatest(F.col("orders_count"), F.lit(1))).alias("avg_order_value"),
+        # Cents divided by an integer keep about 16 decimals, so rounding
+        # to cents happens once.
+        round_money(F.col("_gross").cast("decimal(24,2)") / F.greatest(F.col("orders_count"), F.lit(1))).alias(
+            "avg_order_value"
+        ),
     )
 
 
