@@ -24,6 +24,13 @@ QUERIES = [
     "schema_audit",
     "expect_report_clean",
     "deleted_order_lines",
+    "return_lines_summary",
+    "ingest_delay_profile",
+    "redelivered_events",
+    "stale_upserts",
+    "collapsed_order_lines",
+    "country_variants",
+    "standardization_profile",
 ]
 
 
