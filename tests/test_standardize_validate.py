@@ -8,7 +8,7 @@ from orderflow.operators.standardize import CLEAN_COLUMNS, standardize
 from orderflow.operators.validate import quarantine, valid_rows
 
 
-def test_reference_case_one_valid_row_becomes_upsert(spark):
+def test_one_valid_row_of_two_becomes_an_upsert(spark):
     raw = raw_df(spark, raw_row(), raw_row(InvoiceNo=None, StockCode="XYZ", Description="Invalid", CustomerID=202))
     changes = to_changes(valid_rows(standardize(raw))).collect()
     assert len(changes) == 1
