@@ -43,6 +43,12 @@ def list_committed_dirs(spark: SparkSession, path: str, prefix: str = "") -> lis
     return sorted(names)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a committed write (a ``_SUCCESS`` marker)."""
+    fs, jpath, jvm = _hadoop(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, _SUCCESS)))
+
+
 def clustered(df: DataFrame, cluster_by: Sequence[str] | None) -> DataFrame:
     """Range-partition and sort on the clustering columns."""
     if not cluster_by:
