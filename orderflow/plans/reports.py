@@ -294,6 +294,53 @@ def source_daily_report(changes: DataFrame) -> DataFrame:
     )
 
 
+def channel_daily_report(latest: DataFrame) -> DataFrame:
+    """Current sales per order date and sales channel (NULL channel its own group)."""
+    return latest.groupBy("order_date", "event_source").agg(
+        F.count_distinct("invoice_no").alias("orders_count"),
+        F.count(F.lit(1)).alias("order_lines_count"),
+        F.count_distinct("customer_id").alias("customers_count"),
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        _gross().alias("gross_sales_amount"),
+    )
+
+
+def customer_cohort_report(latest: DataFrame) -> DataFrame:
+    """Customers by the month of their first current order line, and what
+    each cohort buys in every later month it is active.
+
+    Lines are first reduced to one row per customer and month (map-side
+    combined, so a reseller holding a large share of the lines becomes a few
+    rows); the first month is then a window over each customer's months,
+    which is bounded by the calendar, not by the lines."""
+    per_month = (
+        latest.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("activity_month"))
+        .agg(
+            F.count_distinct("invoice_no").alias("_orders"),
+            F.count(F.lit(1)).alias("_lines"),
+            money_sum("line_amount").alias("_amount"),
+        )
+    )
+    first = F.min("activity_month").over(Window.partitionBy("customer_id"))
+    cohorts = per_month.withColumn("cohort_month", first)
+    return cohorts.groupBy("cohort_month", "activity_month").agg(
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since_first"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_orders").cast("bigint").alias("orders_count"),
+        F.sum("_lines").cast("bigint").alias("order_lines_count"),
+        round_money(F.sum("_amount")).alias("gross_sales_amount"),
+    ).select(
+        "cohort_month",
+        "activity_month",
+        "months_since_first",
+        "customers",
+        "orders_count",
+        "order_lines_count",
+        "gross_sales_amount",
+    )
+
+
 # Published queries -------------------------------------------------------------
 
 
@@ -381,3 +428,13 @@ def basket_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_daily_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change events per order date and sales channel."""
     return source_daily_report(_changes(spark, base_dir))
+
+
+def channel_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current sales per order date and sales channel."""
+    return channel_daily_report(_latest(spark, base_dir))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer cohorts by first order month and their later monthly activity."""
+    return customer_cohort_report(_latest(spark, base_dir))

@@ -162,3 +162,46 @@ def test_customer_invoice_promo_and_monthly_reports(latest, rows):
             len({x["invoice_no"] for x in g}),
             len({x["customer_id"] for x in g if x["customer_id"] is not None}),
         )
+
+
+def test_channel_and_cohort_reports(latest, rows):
+    channels = {(r.order_date, r.event_source): r for r in reports.channel_daily_report(latest).collect()}
+    groups = by(rows, "order_date", "event_source")
+    assert set(channels) == set(groups)
+    for key, g in groups.items():
+        r = channels[key]
+        assert (r.orders_count, r.order_lines_count, r.units_sold, r.gross_sales_amount) == (
+            len({x["invoice_no"] for x in g}),
+            len(g),
+            sum(x["quantity"] for x in g),
+            cents(msum(x["line_amount"] for x in g)),
+        )
+
+    def month(d):
+        return date(d.year, d.month, 1)
+
+    first = {}
+    for x in rows:
+        if x["customer_id"] is not None:
+            m = month(x["order_date"])
+            first[x["customer_id"]] = min(first.get(x["customer_id"], m), m)
+    expected = defaultdict(lambda: [set(), 0, 0, []])
+    per_customer_month = defaultdict(set)
+    for x in rows:
+        if x["customer_id"] is None:
+            continue
+        key = (first[x["customer_id"]], month(x["order_date"]))
+        e = expected[key]
+        e[0].add(x["customer_id"])
+        e[2] += 1
+        e[3].append(x["line_amount"])
+        per_customer_month[(x["customer_id"], month(x["order_date"]))].add(x["invoice_no"])
+    for (cid, m), invoices in per_customer_month.items():
+        expected[(first[cid], m)][1] += len(invoices)
+    got = {(r.cohort_month, r.activity_month): r for r in reports.customer_cohort_report(latest).collect()}
+    assert set(got) == set(expected)
+    for key, (customers, orders, lines, amounts) in expected.items():
+        r = got[key]
+        months = (key[1].year - key[0].year) * 12 + key[1].month - key[0].month
+        assert (r.months_since_first, r.customers, r.orders_count, r.order_lines_count) == (months, len(customers), orders, lines)
+        assert r.gross_sales_amount == cents(msum(amounts))
