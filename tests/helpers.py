@@ -6,6 +6,7 @@ from datetime import datetime
 
 from orderflow.sources.tables import RAW_SCHEMA
 
+# A made-up order event; tests change single fields of it.
 BASE_ROW = {
     "InvoiceNo": "123",
     "StockCode": "ABC",
