@@ -54,6 +54,9 @@ FINAL_EXPECTATIONS = {
     "quantity_non_zero": "quantity <> 0",
 }
 
+# Tables whose row count is fixed by construction (33, 7 and 9 rows).
+BOUNDED_TABLES = {"schema_audit", "quality_summary", "expectation_log"}
+
 CLUSTER_BY = {
     "final_orders": ["customer_id", "order_date"],
     "order_change_log": ["customer_id", "order_date"],
@@ -159,7 +162,9 @@ class OrderTablesJob:
     ) -> DataFrame:
         """Write ``df`` as a new version of ``name``, counting ``rules`` on the
         written rows in the same pass, and read it back."""
-        counts = self.store.write(name, df, CLUSTER_BY.get(name), violation_columns(rules) if rules else None)
+        counts = self.store.write(
+            name, df, CLUSTER_BY.get(name), violation_columns(rules) if rules else None, name in BOUNDED_TABLES
+        )
         if rules:
             self._log(dataset or name, rules, counts)
         return self.store.read(name)

@@ -49,10 +49,14 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, _SUCCESS)))
 
 
-def clustered(df: DataFrame, cluster_by: Sequence[str] | None) -> DataFrame:
-    """Range-partition and sort on the clustering columns."""
+def clustered(df: DataFrame, cluster_by: Sequence[str] | None, bounded: bool = False) -> DataFrame:
+    """Range-partition and sort on the clustering columns. A table whose
+    size is bounded by construction (a few dozen audit rows) is sorted into
+    one partition instead, skipping the sampling job and the shuffle."""
     if not cluster_by:
         return df
+    if bounded:
+        return df.coalesce(1).sortWithinPartitions(*cluster_by)
     return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
 
 
@@ -78,15 +82,17 @@ class TableStore:
         df: DataFrame,
         cluster_by: Sequence[str] | None = None,
         metrics: Sequence[Column] | None = None,
+        bounded: bool = False,
     ) -> dict[str, int]:
         """Publish ``df`` as the newest version of ``name``.
 
         ``metrics`` (aggregate expressions) are observed on the written rows
         in the same pass and returned. They are attached after the range
-        partitioning, whose sampling job would otherwise count rows twice."""
+        partitioning, whose sampling job would otherwise count rows twice.
+        ``bounded`` marks a table small by construction (see :func:`clustered`)."""
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(name)}/{version}"
-        out = clustered(df, cluster_by)
+        out = clustered(df, cluster_by, bounded)
         observation = None
         if metrics:
             observation = Observation(f"{name}_{version}")
