@@ -36,6 +36,24 @@ def build_session(master: str | None = None, app_name: str = "orderflow", **conf
     return builder.getOrCreate()
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``target_partition_bytes``
+    of input (adaptive execution then coalesces small ones and splits skewed
+    ones), and file splits are capped at the same size so every task's input
+    fits executor memory."""
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """Interpret timestamps in UTC, as the order data is recorded."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
