@@ -51,3 +51,31 @@ def test_failed_order_date_rule_keeps_published_sales(spark, small, tmp_path):
         job.daily_sales(broken)
     assert len(store.versions("daily_sales")) == 1
     assert canonical(store.read("daily_sales")) == published
+
+
+def test_command_line_refresh_and_ingest(spark, small, tmp_path, capsys):
+    from orderflow.__main__ import main
+    from orderflow.sources.tables import LANDED_COLUMNS
+
+    main(["refresh", small, str(tmp_path / "store")])
+    assert "daily_sales rows:" in capsys.readouterr().out
+    assert TableStore(spark, str(tmp_path / "store")).exists("daily_sales")
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up landed file with one order line.
+    line = "1,A,Mug,1,5/13/2026 0:00,1.5,7,Serbia,Normal,web,batch-1,2026-05-13 10:00:00,"
+    (landing / "one.csv").write_text(",".join(LANDED_COLUMNS) + "\n" + line + "\n", encoding="utf-8")
+    main(["ingest", str(landing), str(tmp_path / "raw"), str(tmp_path / "cp")])
+    assert "landed files read: 1" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == 1
+
+
+def test_cluster_settings_scale_with_input():
+    from orderflow.session import cluster_settings
+
+    small_input = cluster_settings(1 << 30)
+    large_input = cluster_settings(100 << 40)
+    assert small_input["spark.sql.shuffle.partitions"] == "200"
+    assert large_input["spark.sql.shuffle.partitions"] == "50000"
+    assert large_input["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
