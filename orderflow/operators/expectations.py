@@ -11,6 +11,7 @@ before any drop rule removes rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTIONS = ("warn", "drop", "fail")
+log = logging.getLogger("orderflow.expectations")
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,14 @@ def count_violations(df: DataFrame, rules: list[Expectation]) -> dict[str, int]:
     return {k: int(v) for k, v in row.asDict().items()}
 
 
+def log_counts(dataset: str, counts: Mapping[str, int], rules: list[Expectation]) -> None:
+    """Report violation counts: one log line per rule."""
+    for r in rules:
+        log.info(
+            "%s: %s (%s) %d of %d rows violate", dataset, r.name, r.action, counts[r.name], counts["checked_rows"]
+        )
+
+
 def check_fail_rules(dataset: str, counts: Mapping[str, int], rules: list[Expectation]) -> None:
     for r in rules:
         if r.action == "fail" and counts.get(r.name, 0) > 0:

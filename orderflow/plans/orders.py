@@ -33,6 +33,7 @@ from orderflow.operators.expectations import (
     check_fail_rules,
     count_violations,
     expectations,
+    log_counts,
     violation_columns,
     violation_report,
 )
@@ -170,6 +171,7 @@ class OrderTablesJob:
         return self.store.read(name)
 
     def _log(self, dataset: str, rules: list[Expectation], counts: dict[str, int]) -> dict[str, int]:
+        log_counts(dataset, counts, rules)
         for r in rules:
             self.expectation_counts.append((dataset, r.name, r.action, counts["checked_rows"], counts[r.name]))
         self.last_counts = counts

@@ -18,6 +18,7 @@ from orderflow.operators.expectations import (
     check_fail_rules,
     count_violations,
     expectations,
+    log_counts,
     violation_report,
 )
 from orderflow.operators.sales import SALES_KEY, daily_sales
@@ -62,6 +63,7 @@ def write_guarded(store: TableStore, name: str, df: DataFrame, rules: list[Expec
     """Count all rules in one pass and write ``df`` only if no ``fail`` rule
     has violations; otherwise raise and leave the stored table as it was."""
     counts = count_violations(df, rules)
+    log_counts(dataset, counts, rules)
     check_fail_rules(dataset, counts, rules)
     store.write(name, df)
     return counts
@@ -83,9 +85,11 @@ def expect_report_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expect_drop_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Standardized rows that have a country; the dropped count is observed."""
-    kept, _ = drop_with_report(_clean(spark, base_dir), COUNTRY_PRESENT, "expect_drop_country")
-    return kept
+    """Standardized rows that have a country; the number of dropped rows is
+    counted in one pass and logged before the kept rows are returned."""
+    clean = _clean(spark, base_dir)
+    log_counts("standardize_orders", count_violations(clean, [COUNTRY_PRESENT]), [COUNTRY_PRESENT])
+    return clean.filter(COUNTRY_PRESENT.met())
 
 
 def expect_fail_gate(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
