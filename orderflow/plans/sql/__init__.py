@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file is the final SELECT of one query; it may use the
 shared definitions in ``order_tables.sql`` (standardized events as
 ``clean``, with their first failed rule as ``classified``, and the change
-log as ``changes``). The statements read a view named ``order_events``.
+log as ``changes``). The statements read views named ``order_events`` and
+``landing_lines``.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ QUERIES = [
     "collapsed_order_lines",
     "country_variants",
     "standardization_profile",
+    "landing_malformed_lines",
 ]
 
 
