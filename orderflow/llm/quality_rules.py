@@ -155,15 +155,15 @@ def learn_rules(
 def _grow(rows: DataFrame, cuts: dict[str, list[float]], most_conditions: int) -> Rule:
     """Add the condition with the greatest gain until only bad rows are left.
     One pass counts good and bad rows between all thresholds of all measures."""
+
+    def bin_of(measure: str) -> Column:
+        value = measures()[measure]
+        below = F.filter(F.array(*map(F.lit, cuts[measure])), lambda cut: cut < value)
+        return F.struct(F.lit(measure).alias("measure"), F.size(below).alias("bin"))
+
     rule: Rule = ()
+    bins = F.array(*[bin_of(m) for m in cuts if cuts[m]])
     while len(rule) < most_conditions:
-        bins = F.array(
-            *[
-                F.struct(F.lit(m).alias("measure"), F.size(F.filter(F.array(*map(F.lit, cuts[m])), lambda c, v=measures()[m]: c < v)).alias("bin"))
-                for m in cuts
-                if cuts[m]
-            ]
-        )
         counts = (
             rows.filter(rule_column(rule))
             .select("bad", F.explode(bins).alias("b"))
