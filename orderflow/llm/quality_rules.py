@@ -184,7 +184,9 @@ def _grow(rows: DataFrame, cuts: dict[str, list[float]], most_conditions: int) -
                     # Bad rows kept, times the rise of their share: covers much and errs little.
                     gain = b * ((b / n) - bad / total) if n else 0
                     if gain > best:
-                        best, chosen = gain, Condition(m, above, cut)
+                        # Halfway to the next threshold on the bad side: near misses stay.
+                        beside = cuts[m][min(max(i + (1 if above else -1), 0), len(cuts[m]) - 1)]
+                        best, chosen = gain, Condition(m, above, (cut + beside) / 2)
         if chosen is None:
             break
         rule = (*rule, chosen)
