@@ -17,11 +17,12 @@ from orderflow.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognizable language; set ``lang`` where it is
-    missing."""
-    known = language_id.identify(docs, language_id.fit(docs))
-    lang = F.coalesce("lang", "language.lang")
-    return known.filter(F.col("language.lang") != language_id.UNKNOWN).withColumn("lang", lang).select(docs.columns)
+    """Drop texts without a letter, and so without a language; set ``lang``
+    where it is missing."""
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    known = language_id.identify(rows, language_id.fit(docs)).filter("language.score > 0")
+    lang = F.coalesce("document.lang", "language.lang")
+    return known.select([lang.alias(c) if c == "lang" else F.col("document").getField(c).alias(c) for c in docs.columns])
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

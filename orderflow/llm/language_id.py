@@ -98,7 +98,8 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], rounds:
 def fit(labelled: DataFrame, most_rows: int = 6_000, most_windows: int = 2) -> Network:
     """Train on rows (doc_id, text, lang), about ``most_rows`` of them at most,
     chosen by a hash of the id, with up to ``most_windows`` windows of each,
-    spread over the text. Rows without a letter or a language are not used."""
+    spread over the text. Rows without a letter or a language are not used; if
+    none are left, every text with a letter is ``und`` with score 1."""
     labelled = labelled.filter("text is not null and lang is not null")
     turn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
     sample = labelled.filter(turn < most_rows / max(labelled.count(), 1))
@@ -117,7 +118,8 @@ def fit(labelled: DataFrame, most_rows: int = 6_000, most_windows: int = 2) -> N
     picked = picked.sort_values(["lang", "window"])
     languages = sorted(set(picked["lang"]))
     if not languages:
-        raise ValueError("no labelled text to learn a language from")
+        kernels = [np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS]
+        return Network([UNKNOWN], kernels, np.zeros((len(WIDTHS) * FILTERS, 1), np.float32), np.zeros(1, np.float32))
     windows = np.frombuffer(b"".join(picked["window"]), np.uint8).reshape(-1, WINDOW)
     return train(windows, np.searchsorted(languages, picked["lang"].to_numpy(str)), languages)
 

@@ -142,6 +142,8 @@ def learn_rules(
         *[F.percentile_approx(F.when(F.col("bad") == bad, measures()[m]), grid, 2000).alias(f"{m}_{bad}") for m in names for bad in (0, 1)]
     ).first()
     cuts = {m: sorted({*(found[f"{m}_0"] or []), *(found[f"{m}_1"] or [])}) for m in names}
+    if not any(cuts.values()):
+        return []
     rules: list[Rule] = []
     while len(rules) < most_rules:
         left = rows.filter(~reduce(lambda a, b: a | b, map(rule_column, rules), F.lit(False)))

@@ -81,11 +81,14 @@ def assign_shards(keyed: DataFrame, boundaries: list[str]) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, path: str, shards: int, tolerance: float = 0.02, files_per_shard: int = 1) -> None:
-    """Write ``documents`` (doc_id, text and others) as one folder per shard.
+    """Write ``documents`` (doc_id, text and others but ``shard``) as one
+    folder per shard.
 
     One exchange brings each shard's rows to ``files_per_shard`` sorted files."""
-    keyed = documents.withColumn("key", order_key(F.col("text"), F.col("doc_id"))).withColumn(
-        "size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    keyed = documents.select(
+        F.struct("*").alias("document"),
+        order_key(F.col("text"), F.col("doc_id")).alias("key"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
     )
     boundaries = find_boundaries(keyed.select("key", "size"), shards, tolerance)
     first_keys = F.array(*[F.lit(b) for b in boundaries]).cast("array<string>")
@@ -94,7 +97,7 @@ def write_shards(documents: DataFrame, path: str, shards: int, tolerance: float
         keyed.withColumn("shard", F.size(F.filter(first_keys, lambda b: b <= F.col("key"))))
         .repartition(shards * files_per_shard, "shard", part)
         .sortWithinPartitions("shard", "key")
-        .drop("key", "size")
+        .select("document.*", "shard")
         .write.partitionBy("shard")
         .parquet(path)
     )

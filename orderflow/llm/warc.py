@@ -21,23 +21,24 @@ END = "\r\n\r\n"
 
 
 def with_originals(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """Add ``payload_digest`` and ``refers_to`` to pages (page_id, html).
+    """Pages (page_id, url, html) with ``payload_digest`` and ``refers_to``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     largest page_id is the original, to which the others refer. The groups are
-    found on ids and digests alone; payloads stay where they are."""
+    found on ids and digests alone; payloads stay where they are. Pages without
+    an id, and repeated rows of the original, are originals too."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    pages = pages.withColumn("payload_digest", F.sha1(payload))
+    pages = pages.select("page_id", "url", "html", F.sha1(payload).alias("payload_digest"))
     large = pages.filter(F.octet_length("html") >= least_bytes).select("page_id", "payload_digest")
     originals = large.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1")
     revisits = stored(
         large.join(originals, "payload_digest")
         .filter("page_id <> original")
-        .groupBy("page_id")
-        .agg(F.max("original").alias("refers_to")),
+        .select("page_id", "payload_digest", F.col("original").alias("refers_to"))
+        .distinct(),
         "warc-revisits",
     )
-    return pages.join(revisits, "page_id", "left")
+    return pages.join(revisits, ["page_id", "payload_digest"], "left")
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -76,23 +77,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: page_id, record_type, refers_to, payload_bytes and
     payload_digest, both of the full payload.
 
-    The archives are read once, cut at every ``WARC/1.0``. A part that holds
-    its whole payload is reduced to sizes and digest at once; text is kept
-    only of parts that may belong to a payload cut by those words."""
-    value, header = F.col("value"), F.substring_index("value", END, 1)
+    The archives are cut at every ``WARC/1.0``, and each part is reduced to
+    sizes and the digest of its payload at once. Only if a payload holds those
+    words are the archives read again, for the parts of such payloads."""
     header_bytes = F.octet_length("header") + len(END)
     block = F.col("value").cast("binary").substr(F.col("block_from") + 1, F.coalesce("length", F.lit(0)).cast("int"))
     parts = (
-        spark.read.option("lineSep", MAGIC)
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            "value",
-            F.octet_length(value).cast("long").alias("size"),
-            header.alias("header"),
-        )
+        _parts(spark, path)
+        .withColumn("size", F.octet_length("value").cast("long"))
+        .withColumn("header", F.substring_index("value", END, 1))
         .withColumn("length", _field(F.col("header"), "Content-Length", r"(\d{1,18})").cast("long"))
         .withColumn("length", F.when(header_bytes <= F.col("size"), F.col("length")))
         .withColumn("block_from", header_bytes)
@@ -107,7 +100,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "block_from",
         F.when(F.col("length").isNotNull(), F.col("header")).alias("header"),
         F.when(F.col("whole"), _payload(block)).alias("payload"),
-        F.when(~F.col("whole"), value).alias("text"),
     )
     slim = stored(slim, "warc-parts")
     placed = (
@@ -117,9 +109,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     placed = stored(placed, "warc-places")
     records = placed.join(true_records(placed.filter("at >= 0 and length is not null").select("file", "split", "at", "next")), ["file", "at"])
-    whole = records.filter("payload is not null").select("header", "payload")
-    joined = _join_cut(placed, records.filter("payload is null")).select("header", _payload(F.col("block")).alias("payload"))
-    return whole.unionByName(joined).select(
+    whole, cut = records.filter("payload is not null").select("header", "payload"), records.filter("payload is null")
+    if not cut.isEmpty():
+        whole = whole.unionByName(_join_cut(spark, path, placed, cut).select("header", _payload(F.col("block")).alias("payload")))
+    return whole.select(
         _field(F.col("header"), "WARC-Record-ID", r"<urn:page:([^>]*)>").alias("page_id"),
         _field(F.col("header"), "WARC-Type", r"(\w+)").alias("record_type"),
         _field(F.col("header"), "WARC-Refers-To", r"<urn:page:([^>]*)>").alias("refers_to"),
@@ -132,6 +125,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    """The text between the words that begin a record, with its file and
+    split; ``row`` rises within a split."""
+    return (
+        spark.read.option("lineSep", MAGIC)
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            "value",
+        )
+    )
+
+
 def _payload(block: Column) -> Column:
     """Sizes and digest of the payload in an HTTP response block."""
     http = F.substring_index(block.cast("string"), END, 1)
@@ -143,28 +151,31 @@ def _payload(block: Column) -> Column:
     )
 
 
-def _join_cut(placed: DataFrame, cut: DataFrame) -> DataFrame:
-    """Put the blocks of ``cut`` records together from the parts they span."""
-    owner = F.max("owner").over(Window.partitionBy("file").orderBy("start", "is_part"))
-    heads = cut.select("file", "start", F.lit(0).alias("is_part"), F.col("start").alias("owner"), F.lit(None).cast("string").alias("text"))
-    # Only parts that kept their text, or follow inside a cut record, can belong to one.
-    spans = cut.select("file", F.col("start").alias("from"), "next")
-    parts = (
-        placed.filter("text is not null")
-        .select("file", "start", F.lit(1).alias("is_part"), F.lit(None).cast("long").alias("owner"), "text")
-        .unionByName(heads)
-        .withColumn("owner", owner)
-        .filter("is_part = 1 and owner is not null")
+def _join_cut(spark: SparkSession, path: str, placed: DataFrame, cut: DataFrame) -> DataFrame:
+    """Put the blocks of ``cut`` records together from the parts they span.
+    Parts are found again by their number within their split."""
+    number = (F.col("row") - F.min("row").over(Window.partitionBy("file", "split"))).alias("number")
+    heads = cut.select("file", "start", F.col("start").alias("head"), F.col("next").alias("head_next"))
+    needed = (
+        placed.select("file", "split", "start", number)
+        .join(heads, ["file", "start"], "left")
+        .withColumn("head", F.when(F.col("head").isNotNull(), F.struct("head", "head_next")))
+        .withColumn("head", F.max("head").over(Window.partitionBy("file").orderBy("start")))
+        .filter("start < head.head_next")
+        .select("file", "split", "number", "start", F.col("head.head").alias("head"))
     )
+    first = _parts(spark, path).groupBy("file", "split").agg(F.min("row").alias("first"))
     texts = (
-        parts.join(spans, (parts["file"] == spans["file"]) & (parts["owner"] == spans["from"]))
-        .filter("start < next")
-        .groupBy(parts["file"], F.col("owner").alias("start"))
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "text"))), lambda p: p["text"]), MAGIC).alias("joined"))
-    )
-    return cut.drop("text", "payload").join(texts, ["file", "start"]).withColumn(
-        "block", F.col("joined").cast("binary").substr(F.col("block_from") + 1, F.col("length").cast("int"))
+        _parts(spark, path)
+        .join(first, ["file", "split"])
+        .withColumn("number", F.col("row") - F.col("first"))
+        .join(needed, ["file", "split", "number"])
+        .groupBy("file", F.col("head").alias("start"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
+        .select("file", "start", F.array_join("parts.value", MAGIC).alias("joined"))
     )
+    block = F.col("joined").cast("binary").substr(F.col("block_from") + 1, F.col("length").cast("int"))
+    return cut.drop("payload").join(texts, ["file", "start"]).withColumn("block", block)
 
 
 def _last_inside(at: np.ndarray, following: np.ndarray) -> np.ndarray:
