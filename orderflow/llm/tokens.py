@@ -10,12 +10,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from operator import attrgetter
 
 from tokenizers import Tokenizer
 
 # A word of Latin letters, perhaps with a closing mark, is one or two units
 # of the merge model; every other word goes through the whole tokenizer.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_ID = attrgetter("id")
 # White space that does not stand alone between two words.
 _OTHER_BLANKS = (b"  ", b" \n", b"\n ", b"\n\n", b"\t", b"\r", b"\x0b", b"\x0c", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 
@@ -36,7 +38,7 @@ class TextEncoder:
     inside a text are ordinary text. The cache holds ``cached_words`` words;
     the words beyond it are encoded each time."""
 
-    def __init__(self, path: str, keeps_spaces: bool, cached_words: int = 500_000):
+    def __init__(self, path: str, keeps_spaces: bool, cached_words: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -48,11 +50,12 @@ class TextEncoder:
 
     def encode(self, text: bytes) -> bytes:
         if not self.keeps_spaces:
-            return b"".join(map(self.known.__getitem__, text.split()))
+            return b"".join(map(self.known.__getitem__, text.lower().split()))
         if any(b in text for b in _OTHER_BLANKS) or text[-1:] in (b" ", b"\n"):
             return self.whole(text.decode())
         first, *rest = text.replace(b"\n", b" \n").split(b" ")
-        return self.whole(first.decode()) + b"".join(map(self.known.__getitem__, rest))
+        # The first word has no blank before it, like one after a line break.
+        return self.known[b"\n" + first][4:] + b"".join(map(self.known.__getitem__, rest))
 
 
 class _Words(dict):
@@ -64,18 +67,21 @@ class _Words(dict):
         self.encoder, self.limit = encoder, limit
         self.merge = encoder.tokenizer.model.tokenize
         self.letters = _byte_letters()
+        self.marks = {mark: encoder.whole(mark) for mark in ".,"}
+        self.line_break = encoder.whole("\n")
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        spaced = self.encoder.keeps_spaces
-        if plain := _PLAIN_WORD.fullmatch(text):
-            stem, mark = plain.groups()
-            stem = " " + stem if spaced else stem.lower()
-            ids = [t.id for t in self.merge(stem.encode().decode("latin-1").translate(self.letters))]
-            ids += [t.id for t in self.merge(mark)] if mark else []
-            found = array("I", ids).tobytes()
+        text, spaced, after_break = word.decode(), self.encoder.keeps_spaces, word[:1] == b"\n"
+        mark = self.marks.get(text[-1:])
+        stem = text[after_break : len(text) - bool(mark)]
+        if not _PLAIN_WORD.fullmatch(stem):
+            found = self.encoder.whole(" " + text if spaced and not after_break else text)
+        elif mark:
+            found = self[word[:-1]] + mark
         else:
-            found = self.encoder.whole(" " + text if spaced and text[:1] != "\n" else text)
+            stem = stem.lower() if not spaced else stem if after_break else " " + stem
+            ids = map(_ID, self.merge(stem.encode().decode("latin-1").translate(self.letters)))
+            found = self.line_break * after_break + array("I", ids).tobytes()
         if len(self) < self.limit:
             self[word] = found
         return found
