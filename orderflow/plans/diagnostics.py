@@ -18,7 +18,7 @@ from orderflow.operators.audit import quality_summary as summarize_quality
 from orderflow.operators.audit import schema_audit
 from orderflow.operators.changes import change_operation, is_delete_status, order_line_key
 from orderflow.operators.dedup import EVENT_IDENTITY
-from orderflow.operators.standardize import standardize
+from orderflow.operators.standardize import FIELD_RULES, standardize
 from orderflow.operators.validate import quarantine, rejection_reason, valid_rows
 from orderflow.plans.orders import build_changes, build_final
 from orderflow.session import use_utc
@@ -189,13 +189,8 @@ def exact_duplicates(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*RAW_COLUMNS).agg(_count().alias("copies")).filter(F.col("copies") >= 2)
 
 
-# Raw columns profiled against their standardized form.
-PROFILED_COLUMNS = {
-    "order_status": True,
-    "event_source": True,
-    "promo_code": False,
-    "Country": False,
-}
+# Fields whose raw values are profiled against their standardized form.
+PROFILED_FIELDS = ["order_status", "event_source", "promo_code", "country"]
 
 
 def standardization_map(raw: DataFrame) -> DataFrame:
@@ -203,14 +198,14 @@ def standardization_map(raw: DataFrame) -> DataFrame:
 
     The four columns are stacked into (column, value) pairs and counted in one
     aggregation; the standardized value is derived from the distinct value."""
+    rules = dict(FIELD_RULES[field] for field in PROFILED_FIELDS)
     stacked = raw.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in PROFILED_COLUMNS])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in rules])
         ).alias("p")
     ).select("p.*")
     counts = stacked.groupBy("column_name", "raw_value").agg(_count().alias("rows"))
-    lowered = F.col("column_name").isin(*[c for c, low in PROFILED_COLUMNS.items() if low])
-    standardized = F.when(lowered, F.lower(F.trim("raw_value"))).otherwise(F.trim("raw_value"))
+    standardized = F.coalesce(*[F.when(F.col("column_name") == c, rule(F.col("raw_value"))) for c, rule in rules.items()])
     return counts.select(
         "column_name",
         "raw_value",

@@ -36,18 +36,15 @@ def build_session(master: str | None = None, app_name: str = "orderflow", **conf
     return builder.getOrCreate()
 
 
-def cluster_settings(
-    input_bytes: int, target_partition_bytes: int = 256 << 20, max_partitions: int = 50_000
-) -> dict[str, str]:
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes``.
 
     Shuffles start with about one partition per ``target_partition_bytes``
-    of input, capped at ``max_partitions`` (shuffled data is far smaller than
-    the input after projection and map-side combining; adaptive execution
+    of input (shuffled data is far smaller than the input after projection and map-side combining; adaptive execution
     coalesces small partitions and splits skewed ones). File splits are
     capped at ``target_partition_bytes`` so every task's input fits executor
     memory."""
-    partitions = min(max_partitions, max(200, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     size = str(target_partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(partitions),

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _SUCCESS = "_SUCCESS"
 
@@ -57,7 +58,8 @@ def clustered(df: DataFrame, cluster_by: Sequence[str] | None, bounded: bool = F
         return df
     if bounded:
         return df.coalesce(1).sortWithinPartitions(*cluster_by)
-    return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    # Rows equal in the clustering columns can go to several partitions.
+    return df.repartitionByRange(*cluster_by, F.xxhash64(*df.columns)).sortWithinPartitions(*cluster_by)
 
 
 class TableStore:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from helpers import canonical
 from orderflow.operators.expectations import ExpectationFailed
 from orderflow.operators.standardize import standardize
+from orderflow.sources.store import clustered
 from orderflow.plans.orders import OrderTablesJob, build_changes, build_final, expectation_log_rows
 from orderflow.operators.apply_changes import latest_state
 from orderflow.sources.store import TableStore
@@ -77,5 +78,13 @@ def test_cluster_settings_scale_with_input():
     small_input = cluster_settings(1 << 30)
     large_input = cluster_settings(100 << 40)
     assert small_input["spark.sql.shuffle.partitions"] == "200"
-    assert large_input["spark.sql.shuffle.partitions"] == "50000"
+    assert large_input["spark.sql.shuffle.partitions"] == "409600"
     assert large_input["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_clustered_write_splits_a_hot_key(spark):
+    # A third of the rows share one customer and date.
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 7, id) as customer", "date'2026-01-01' as day")
+    parts = clustered(rows, ["customer", "day"]).selectExpr("*", "spark_partition_id() as part")
+    assert parts.filter("customer = 7").select("part").distinct().count() > 1
+    assert parts.count() == 9000
