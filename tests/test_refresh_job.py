@@ -85,6 +85,11 @@ def test_cluster_settings_scale_with_input():
 def test_clustered_write_splits_a_hot_key(spark):
     # A third of the rows share one customer and date.
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 7, id) as customer", "date'2026-01-01' as day")
-    parts = clustered(rows, ["customer", "day"]).selectExpr("*", "spark_partition_id() as part")
-    assert parts.filter("customer = 7").select("part").distinct().count() > 1
-    assert parts.count() == 9000
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        parts = clustered(rows, ["customer", "day"]).selectExpr("*", "spark_partition_id() as part").collect()
+    finally:
+        spark.conf.set(merging, "true")
+    assert len({r["part"] for r in parts if r["customer"] == 7}) > 1
+    assert len(parts) == 9000
