@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.shared import stored, with_start
-from orderflow.llm.tokens import TextEncoder
+from orderflow.llm.tokens import worker_encoder
 
 # Groups in which rows of equal length are ranked.
 RANK_BUCKETS = 1 << 9
@@ -33,7 +33,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
     the first piece may be shorter than ``capacity``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(tokenizer, keeps_spaces=True)
+        encoder = worker_encoder(tokenizer, keeps_spaces=True)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.shared import with_start
-from orderflow.llm.tokens import TextEncoder
+from orderflow.llm.tokens import worker_encoder
 
 RANK_EVERY = 512
 
@@ -93,7 +93,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     and rows of one id in the order of their texts."""
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = TextEncoder(tokenizer, keeps_spaces=False), TaskContext.get().partitionId(), 0
+        encoder, part, number = worker_encoder(tokenizer, keeps_spaces=False), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         doc_ids, texts, size = [], [], 0
 

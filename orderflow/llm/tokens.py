@@ -1,8 +1,9 @@
 """Token ids of whole texts with a public tokenizer file.
 
 Both kinds of tokenizer used here split a text at white space before they
-merge bytes, so the ids of a word do not depend on its neighbours. Each task
-therefore encodes a word once and looks it up afterwards.
+merge bytes, so the ids of a word do not depend on its neighbours. Each Python
+worker therefore encodes a word once and looks it up afterwards, also in the
+later tasks that it runs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 from operator import attrgetter
 
 from tokenizers import Tokenizer
@@ -58,6 +60,13 @@ class TextEncoder:
         return self.known[b"\n" + first][4:] + b"".join(map(self.known.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str, keeps_spaces: bool) -> TextEncoder:
+    """The encoder of this process, which keeps its words between tasks. Only
+    the last one asked for is held, so memory stays bounded."""
+    return TextEncoder(path, keeps_spaces)
+
+
 class _Words(dict):
     """Ids by word. With kept spaces a word includes the blank before it,
     unless it starts with a line break."""
