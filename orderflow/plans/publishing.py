@@ -18,6 +18,7 @@ from orderflow.operators.expectations import (
     check_fail_rules,
     count_violations,
     expectations,
+    log,
     log_counts,
     violation_report,
 )
@@ -47,6 +48,14 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return standardize(read_order_events(spark, base_dir))
 
 
+def _sales(events: DataFrame) -> DataFrame:
+    return daily_sales(latest_state(build_changes(standardize(events))))
+
+
+def _before_cutoff(raw: DataFrame) -> DataFrame:
+    return raw.filter(F.col("ingest_ts") < F.to_timestamp(F.lit(FEED_CUTOFF)))
+
+
 def drop_with_report(df: DataFrame, rule: Expectation, name: str | None = None) -> tuple[DataFrame, Observation]:
     """Keep rows meeting ``rule``; the returned observation reports the
     input rows and the dropped rows once the result has been computed."""
@@ -69,12 +78,16 @@ def write_guarded(store: TableStore, name: str, df: DataFrame, rules: list[Expec
     return counts
 
 
-def fail_gate_report(df: DataFrame, rule: Expectation) -> DataFrame:
-    return df.agg(F.count_if(~rule.met()).alias("violations")).select(
-        F.lit(rule.name).alias("rule_name"),
-        "violations",
-        (F.col("violations") > 0).alias("failed"),
-    )
+def try_guarded_write(store: TableStore, name: str, df: DataFrame, rule: Expectation) -> int:
+    """Replace the stored table ``name`` by ``df`` if every row meets ``rule``.
+
+    Otherwise the table keeps its contents and the error is logged. Returns
+    the number of violations, so that one failed write doesn't end a job."""
+    try:
+        return write_guarded(store, name, df, [rule], name)[rule.name]
+    except ExpectationFailed as failure:
+        log.error("%s; the stored table keeps its contents", failure)
+        return failure.violations
 
 
 def expect_report_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,33 +106,29 @@ def expect_drop_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def expect_fail_gate(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Guard the write of the standardized table with ``order_date_present``.
+    """Guard the writes of the standardized rows and of daily sales with
+    ``order_date_present``; one row per write says how it went.
 
-    The guarded write runs first: it raises when any row lacks an order date
-    and then leaves the target untouched. The returned row reports the rule,
-    its violations and whether it failed."""
-    clean = _clean(spark, base_dir)
+    A table that the store lacks is first published as it stood at the
+    cut-off, from the rows that have an order date."""
+    use_utc(spark)
+    raw = read_order_events(spark, base_dir)
     store = store or TableStore(spark, new_work_dir(spark, "fail_gate"))
-    try:
-        write_guarded(store, "standardize_orders", clean, [ORDER_DATE_PRESENT], "standardize_orders")
-    except ExpectationFailed:
-        pass
-    return fail_gate_report(clean, ORDER_DATE_PRESENT)
-
-
-def _before_cutoff(raw: DataFrame) -> DataFrame:
-    return raw.filter(F.col("ingest_ts") < F.to_timestamp(F.lit(FEED_CUTOFF)))
+    tables = {"standardize_orders": standardize, "daily_sales": _sales}
+    rows = []
+    for name, build in tables.items():
+        if not store.exists(name):
+            store.write(name, build(_before_cutoff(raw)).filter(ORDER_DATE_PRESENT.met()))
+        violations = try_guarded_write(store, name, build(raw), ORDER_DATE_PRESENT)
+        rows.append((name, ORDER_DATE_PRESENT.name, violations, violations > 0))
+    return spark.createDataFrame(rows, "dataset string, rule_name string, violations long, failed boolean")
 
 
 def sales_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row changes of daily sales between the pre-cut-off snapshot and now."""
     use_utc(spark)
     raw = read_order_events(spark, base_dir)
-
-    def sales(events: DataFrame) -> DataFrame:
-        return daily_sales(latest_state(build_changes(standardize(events))))
-
-    return snapshot_diff(sales(_before_cutoff(raw)), sales(raw), SALES_KEY)
+    return snapshot_diff(_sales(_before_cutoff(raw)), _sales(raw), SALES_KEY)
 
 
 def latest_state_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import has_text, money_sum, round_money
 from orderflow.operators.apply_changes import latest_state
+from orderflow.operators.changes import is_delete_status
 from orderflow.operators.sales import daily_sales as daily_sales_from_latest
 from orderflow.operators.sales import with_country
 from orderflow.operators.standardize import standardize
-from orderflow.plans.orders import build_changes
+from orderflow.plans.orders import build_changes, build_final
 from orderflow.session import use_utc
 from orderflow.sources.tables import read_order_events
 
@@ -235,13 +236,56 @@ def country_running_report(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_counts_report(latest: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the daily distinct orders and customers;
-    fixed-size sketches per group instead of exact distinct sets."""
+def approx_daily_counts_report(latest: DataFrame, log2_slots: int = 12) -> DataFrame:
+    """HyperLogLog estimates of the daily distinct orders and customers.
+
+    A sketch takes a few bytes for a small group and at most about 4 KB (12
+    bits) for a large one; its standard error is then under 2%."""
+
+    def estimate(c: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_slots))
+
     return with_country(latest).groupBy("order_date", "country").agg(
         F.count(F.lit(1)).alias("order_lines_count"),
-        F.approx_count_distinct("invoice_no", rsd).alias("approx_orders_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers_count"),
+        estimate("invoice_no").alias("approx_orders_count"),
+        estimate("customer_id").alias("approx_customers_count"),
+    )
+
+
+def returns_with_purchases(final: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each returned product with the customer's last purchase before it.
+
+    An as-of join: returns and purchases of a customer and product stand in
+    one order of time, and each return looks back at the nearest purchase, so
+    no pairs are made. Returns without a customer have no purchase; they are
+    spread by their own key."""
+    returns = (
+        final.filter(F.col("invoice_no").startswith("C") & (F.col("quantity") < 0) & ~is_delete_status())
+        .groupBy("invoice_no", "stock_code", "customer_id", "invoice_timestamp")
+        .agg((-F.sum("quantity")).alias("returned_units"), round_money(-money_sum("line_amount")).alias("returned_amount"))
+    )
+    purchase = F.struct("invoice_no", "order_date")
+    purchases = latest.filter("customer_id is not null and invoice_timestamp is not null").select(
+        "invoice_no", "stock_code", "customer_id", "invoice_timestamp", purchase.alias("purchase")
+    )
+    both = returns.withColumn("is_return", F.lit(True)).unionByName(
+        purchases.withColumn("is_return", F.lit(False)), allowMissingColumns=True
+    )
+    spread_key = F.when(F.col("customer_id").isNull(), F.xxhash64("invoice_no", "invoice_timestamp"))
+    until_now = (
+        Window.partitionBy("stock_code", "customer_id", spread_key)
+        .orderBy("invoice_timestamp", "is_return", "invoice_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        both.withColumn("purchase", F.last("purchase", ignorenulls=True).over(until_now))
+        .filter("is_return")
+        .select(
+            "invoice_no", "stock_code", "customer_id", "invoice_timestamp", "returned_units", "returned_amount",
+            F.col("purchase.invoice_no").alias("purchase_invoice_no"),
+            F.col("purchase.order_date").alias("purchase_date"),
+            F.date_diff(F.to_date("invoice_timestamp"), "purchase.order_date").alias("days_to_return"),
+        )
     )
 
 
@@ -438,3 +482,10 @@ def channel_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer cohorts by first order month and their later monthly activity."""
     return customer_cohort_report(_latest(spark, base_dir))
+
+
+def match_returns_to_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returned products and the purchase each most likely came from."""
+    use_utc(spark)
+    clean = standardize(read_order_events(spark, base_dir))
+    return returns_with_purchases(build_final(clean), latest_state(build_changes(clean)))

@@ -60,12 +60,16 @@ def read_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return file_lines(files)
 
 
-def stream_landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """File stream over the landing folder; new files are picked up once."""
+def stream_landing_files(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, pattern: str = CSV_GLOB
+) -> DataFrame:
+    """File stream over the landing folder and the folders in it; new files
+    whose names fit ``pattern`` are picked up once."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", CSV_GLOB)
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         # Late files keep old modification times; do not age them out.
         .option("maxFileAge", "36500d")
     )
@@ -85,6 +89,7 @@ def ingest_landing(
     raw_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    pattern: str = CSV_GLOB,
 ):
     """Append the rows of newly landed files to the raw table and stop.
 
@@ -92,7 +97,7 @@ def ingest_landing(
     reads only files not read by an earlier run with the same checkpoint, and
     the Parquet file sink commits each micro-batch exactly once. Returns the
     finished query (its progress holds per-batch row counts)."""
-    rows = parse_landed(stream_landing_files(spark, landing_dir, max_files_per_trigger))
+    rows = parse_landed(stream_landing_files(spark, landing_dir, max_files_per_trigger, pattern))
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)

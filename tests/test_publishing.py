@@ -10,7 +10,7 @@ from orderflow.operators.expectations import Expectation, ExpectationFailed, app
 from orderflow.operators.sales import daily_sales
 from orderflow.operators.standardize import standardize
 from orderflow.operators.validate import quarantine, valid_rows
-from orderflow.plans.publishing import drop_with_report, write_guarded
+from orderflow.plans.publishing import drop_with_report, expect_fail_gate, write_guarded
 from orderflow.sources.store import TableStore
 from orderflow.sources.tables import RAW_SCHEMA, read_order_events
 
@@ -86,3 +86,21 @@ def test_change_feed_applies_to_the_old_snapshot(spark, small):
     assert snapshot_diff(new, new, ["order_date", "country"]).count() == 0
     swapped = {r.change_type for r in snapshot_diff(new, old, ["order_date", "country"]).collect()}
     assert ("insert" in types) == ("delete" in swapped)
+
+
+def test_a_failed_write_keeps_its_table_and_the_other_write_runs(spark, small, tmp_path, caplog):
+    store = TableStore(spark, str(tmp_path / "gate"))
+    for name in ("standardize_orders", "daily_sales"):
+        store.write(name, spark.createDataFrame([("old",)], "contents string"))
+    raw = read_order_events(spark, small)
+    undated = standardize(raw).filter("order_date is null").count()
+    with caplog.at_level("ERROR"):
+        rows = {r.dataset: r[1:] for r in expect_fail_gate(spark, small, store).collect()}
+    assert rows == {
+        "standardize_orders": ("order_date_present", undated, True),
+        "daily_sales": ("order_date_present", 0, False),
+    }
+    assert "order_date_present" in caplog.text and "standardize_orders" in caplog.text
+    assert store.read("standardize_orders").collect()[0].contents == "old"
+    expected = daily_sales(latest_state(to_changes(valid_rows(standardize(raw)))))
+    assert _sorted(store.read("daily_sales")) == _sorted(expected)
