@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import sequence
@@ -58,13 +58,15 @@ def accumulate_changes(
     key: str = KEY,
     carry: Sequence[str] = CARRY_COLUMNS,
     columns: Sequence[str] = CHANGE_COLUMNS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Per-key accumulators of a change log (one row per key)."""
+    """Accumulators of a change log: one row per key, or per key and values
+    of the columns ``within``."""
     seq = sequence()
     tie = F.xxhash64(*[F.col(c) for c in columns])
     is_del = _is_delete()
     fixed = _fixed_columns(columns, key, carry)
-    return changes.groupBy(key).agg(
+    return changes.groupBy(key, *within).agg(
         F.max(F.when(is_del, seq)).alias("_del"),
         F.max(
             F.when(
@@ -103,8 +105,9 @@ def finish_state(
     key: str = KEY,
     carry: Sequence[str] = CARRY_COLUMNS,
     columns: Sequence[str] = CHANGE_COLUMNS,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Live keys only, in change-log layout."""
+    """Live keys only, in change-log layout, followed by ``extra`` columns."""
     fixed = set(_fixed_columns(columns, key, carry))
 
     def column(c: str) -> Column:
@@ -116,7 +119,7 @@ def finish_state(
         newer = value.isNotNull() & (F.col("_del").isNull() | (value["seq"] > F.col("_del")))
         return F.when(newer, value["v"]).alias(c)
 
-    return acc.filter(is_live()).select(*[column(c) for c in columns])
+    return acc.filter(is_live()).select(*[column(c) for c in columns], *extra)
 
 
 def latest_state(changes: DataFrame, key: str = KEY, carry: Sequence[str] = CARRY_COLUMNS) -> DataFrame:
@@ -131,6 +134,30 @@ def latest_state_as_of(changes: DataFrame, instant: str) -> DataFrame:
     return latest_state(changes.filter(F.col("cdc_sequence_ts") < F.to_timestamp(F.lit(instant))))
 
 
+def state_history(changes: DataFrame) -> DataFrame:
+    """Every version of every key with the time it was valid.
+
+    One row per sequence after which the key is live, holding the state right
+    after it; ``valid_to_ts`` and ``valid_to_batch_id`` are the key's next
+    sequence, NULL on the current version. As accumulators merge with ``max``,
+    the state after a sequence is the running ``max`` up to it. Deliveries of
+    one sequence are combined before the shuffle, so a key's rows in a task
+    are its distinct sequences, however often they were sent."""
+    sequence_columns = ["cdc_sequence_ts", "cdc_sequence_batch_id"]
+    steps = accumulate_changes(changes, within=sequence_columns)
+    by_sequence = Window.partitionBy(KEY).orderBy(*sequence_columns)
+    so_far = by_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = [c for c in steps.columns if c not in (KEY, *sequence_columns)]
+    states = steps.select(
+        KEY,
+        *[F.max(c).over(so_far).alias(c) for c in parts],
+        F.lead("cdc_sequence_ts").over(by_sequence).alias("valid_to_ts"),
+        F.lead("cdc_sequence_batch_id").over(by_sequence).alias("valid_to_batch_id"),
+        F.lead(F.lit(False), 1, True).over(by_sequence).alias("is_current"),
+    )
+    return finish_state(states, extra=["valid_to_ts", "valid_to_batch_id", "is_current"])
+
+
 def merge_into_state(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply new change events to a stored latest-state table.
 

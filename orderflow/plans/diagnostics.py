@@ -9,6 +9,8 @@ published queries.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,40 +45,43 @@ def _count() -> Column:
 
 
 def reconciliation_report(raw: DataFrame) -> DataFrame:
-    """Named cross-table checks, one row each, from one-row aggregates."""
+    """Named cross-table checks, one row each. Every table is counted once."""
     clean = standardize(raw)
     rejected = quarantine(clean)
     changes = build_changes(clean)
     final = build_final(clean)
     latest = latest_state(changes)
-    audit = schema_audit(raw, clean)
-    summary = summarize_quality(clean, rejected, final, changes, latest)
-
-    def scalar(df: DataFrame, expr: Column | None = None) -> Column:
-        return df.agg((expr if expr is not None else _count()).alias("v")).scalar()
-
-    base = clean.agg(_count().alias("clean_rows"))
+    upserts = F.count_if(F.col("cdc_operation") == "UPSERT")
+    counts = [
+        (clean, {"clean": _count()}),
+        (rejected, {"rejected": _count()}),
+        (changes, {"changes": _count(), "upserts": upserts}),
+        (final, {"final": _count()}),
+        (latest, {"latest": _count(), "latest_keys": F.count_distinct("order_line_key")}),
+        (schema_audit(raw, clean), {"audit": _count()}),
+        (summarize_quality(clean, rejected, final, changes, latest), {"summary": _count()}),
+    ]
+    tables = [table.agg(*[value.alias(name) for name, value in values.items()]) for table, values in counts]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    totals = stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
     checks = [
-        ("clean_rows_split", F.col("clean_rows"), scalar(rejected) + scalar(changes), "eq"),
-        ("final_within_changes", scalar(final), scalar(changes), "le"),
-        ("latest_within_upserts", scalar(latest), scalar(changes, F.count_if(F.col("cdc_operation") == "UPSERT")), "le"),
-        ("latest_keys_unique", scalar(latest), scalar(latest, F.count_distinct("order_line_key")), "eq"),
-        ("audit_rows", scalar(audit), F.lit(33), "eq"),
-        ("summary_rows", scalar(summary), F.lit(7), "eq"),
+        ("clean_rows_split", "clean", "=", "rejected + changes"),
+        ("final_within_changes", "final", "<=", "changes"),
+        ("latest_within_upserts", "latest", "<=", "upserts"),
+        ("latest_keys_unique", "latest", "=", "latest_keys"),
+        ("audit_rows", "audit", "=", "33"),
+        ("summary_rows", "summary", "=", "7"),
     ]
-    rows = []
-    for name, left, right, how in checks:
-        left, right = left.cast("bigint"), right.cast("bigint")
-        holds = (left == right) if how == "eq" else (left <= right)
-        rows.append(
-            F.struct(
-                F.lit(name).alias("check_name"),
-                left.alias("left_value"),
-                right.alias("right_value"),
-                F.coalesce(holds, F.lit(False)).alias("holds"),
-            )
+    rows = [
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.expr(left).cast("bigint").alias("left_value"),
+            F.expr(right).cast("bigint").alias("right_value"),
+            F.expr(f"{left} {relation} {right}").alias("holds"),
         )
-    return base.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
+        for name, left, relation, right in checks
+    ]
+    return totals.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
 
 
 def batch_quality(clean: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.apply_changes import latest_state, merge_into_state
+from orderflow.operators.apply_changes import latest_state, merge_into_state, state_history
 from orderflow.operators.audit import quality_summary as summarize_quality
 from orderflow.operators.audit import schema_audit as audit_schema
 from orderflow.operators.changes import CHANGE_LOG_EXPECTATIONS, to_changes
@@ -62,6 +62,7 @@ CLUSTER_BY = {
     "final_orders": ["customer_id", "order_date"],
     "order_change_log": ["customer_id", "order_date"],
     "latest_order_state": ["customer_id", "order_date"],
+    "order_line_history": ["customer_id", "order_date"],
     "daily_sales": ["order_date", "country"],
     "schema_audit": ["source_layer", "column_name"],
     "quality_summary": ["metric_group", "metric_name"],
@@ -194,6 +195,9 @@ class OrderTablesJob:
         rows are counted while writing it."""
         return self._publish("latest_order_state", latest_state(changes), "daily_sales", sales_input_rules())
 
+    def history(self, changes: DataFrame) -> DataFrame:
+        return self._publish("order_line_history", state_history(changes))
+
     def daily_sales(self, latest: DataFrame, input_counts: dict[str, int] | None = None) -> DataFrame:
         """Check the input rules (counted now unless given), stop before
         writing on a failed ``fail`` rule, then store sales and count the
@@ -283,6 +287,11 @@ def latest_order_state(spark: SparkSession, base_dir: str, store: TableStore | N
     return _job(spark, store).latest(build_changes(standardize(_raw(spark, base_dir))))
 
 
+def order_line_history(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store and return every version of each order line and when it was valid."""
+    return _job(spark, store).history(build_changes(standardize(_raw(spark, base_dir))))
+
+
 def daily_sales(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store and return daily sales under their three expectations."""
     return _job(spark, store).daily_sales(latest_state(build_changes(standardize(_raw(spark, base_dir)))))
@@ -323,6 +332,7 @@ __all__ = [
     "merge_changes_into_state",
     "merge_into_state_table",
     "order_change_log",
+    "order_line_history",
     "quality_summary",
     "quarantine_orders",
     "refresh_all_tables",

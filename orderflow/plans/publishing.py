@@ -2,7 +2,9 @@
 
 * expectation reports, drops and the fail gate on the standardized table;
 * change feeds of daily sales and of the latest state between a snapshot
-  built from events delivered before a cut-off and one built from all events.
+  built from events delivered before a cut-off and one built from all events;
+* the incremental refresh of stored state and sales, with the changes between
+  the two newest stored versions of daily sales.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from orderflow.operators.expectations import (
 )
 from orderflow.operators.sales import SALES_KEY, daily_sales
 from orderflow.operators.standardize import standardize
-from orderflow.plans.orders import build_changes
+from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes, merge_changes_into_state
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.store import TableStore
-from orderflow.sources.tables import read_order_events
+from orderflow.sources.tables import read_order_events, read_stored_state
 
 # Expectations checked on the standardized table.
 CLEAN_EXPECTATIONS = {
@@ -41,6 +43,8 @@ ORDER_DATE_PRESENT = Expectation("order_date_present", CLEAN_EXPECTATIONS["order
 
 # Events delivered before this instant make up the earlier snapshot.
 FEED_CUTOFF = "2026-07-01 00:00:00"
+# The stored order state was taken at this instant; later changes are new to it.
+STATE_STORED_AT = "2026-06-25 00:00:00"
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,3 +144,28 @@ def latest_state_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         return latest_state(build_changes(standardize(events)))
 
     return snapshot_diff(state(_before_cutoff(raw)), state(raw), ["order_line_key"])
+
+
+def refresh_sales(job: OrderTablesJob, changes: DataFrame) -> DataFrame:
+    """Merge new changes into the stored latest state, publish daily sales from
+    it as a new version and return the row changes from the version before.
+
+    Merging the same changes again alters nothing and gives no rows. If the
+    merged state fails a ``fail`` rule of daily sales, the published sales stay."""
+    job.daily_sales(merge_changes_into_state(job.store, "latest_order_state", changes))
+    return snapshot_diff(job.store.read("daily_sales", back=1), job.store.read("daily_sales"), SALES_KEY)
+
+
+def incremental_sales_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Changes of daily sales when the events that came after the stored order
+    state are merged into it.
+
+    A store without tables first gets the stored state and its daily sales."""
+    use_utc(spark)
+    job = OrderTablesJob(spark, store or TableStore(spark, new_work_dir(spark, "sales_refresh")))
+    if not job.store.exists("latest_order_state"):
+        job.store.write("latest_order_state", read_stored_state(spark, base_dir), CLUSTER_BY["latest_order_state"])
+    if not job.store.exists("daily_sales"):
+        job.daily_sales(job.store.read("latest_order_state"))
+    changes = build_changes(_clean(spark, base_dir))
+    return refresh_sales(job, changes.filter(F.col("cdc_sequence_ts") >= F.to_timestamp(F.lit(STATE_STORED_AT))))
