@@ -16,10 +16,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.shared import with_start
 from orderflow.llm.tokens import worker_encoder
 
 RANK_EVERY = 512
@@ -88,19 +87,20 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Encode whole texts (doc_id, text) and write them in ascending id order.
 
     Each row of the files is a segment: the ids of some whole documents, about
-    ``segment_tokens`` of them, with the documents' ids and lengths. NULL
+    ``segment_tokens`` of them, with the documents' ids and lengths and the
+    number of ids before it in its part, which is what one task wrote. NULL
     texts are empty and have just ``end_id``. Rows without an id come first,
     and rows of one id in the order of their texts."""
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = worker_encoder(tokenizer, keeps_spaces=False), TaskContext.get().partitionId(), 0
+        encoder, part, part_start = worker_encoder(tokenizer, keeps_spaces=False), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         doc_ids, texts, size = [], [], 0
 
         def segment() -> pd.DataFrame:
             codes = encode_ids(np.frombuffer(b"".join(texts), "<u4"))
-            row = (part, number, size, doc_ids, [len(t) // 4 for t in texts], codes)
-            return pd.DataFrame([row], columns=["part", "segment", "tokens", "doc_ids", "lengths", "codes"])
+            row = (part, part_start, size, doc_ids, [len(t) // 4 for t in texts], codes)
+            return pd.DataFrame([row], columns=["part", "part_start", "tokens", "doc_ids", "lengths", "codes"])
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
@@ -109,7 +109,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                 size += len(texts[-1]) // 4
                 if size >= segment_tokens:
                     yield segment()
-                    doc_ids, texts, size, number = [], [], 0, number + 1
+                    doc_ids, texts, size, part_start = [], [], 0, part_start + size
         if texts:
             yield segment()
 
@@ -118,14 +118,20 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         documents.select("doc_id", F.col("text").cast("binary").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInPandas(segments, f"part int, segment int, tokens long, doc_ids array<{id_type}>, lengths array<long>, codes binary")
+        .mapInPandas(segments, f"part int, part_start long, tokens long, doc_ids array<{id_type}>, lengths array<long>, codes binary")
         .write.parquet(path)
     )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The segments, with ``start``: the number of ids in all earlier ones."""
-    return with_start(spark.read.parquet(path), "tokens", [], "part", ["segment"])
+    segments = spark.read.parquet(path)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = segments.groupBy("part").agg(F.sum("tokens").alias("part_tokens"))
+    parts = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("before_part"))
+    # One row per writing task: small enough to send to all tasks, so that the
+    # codes stay where they are read.
+    return segments.join(F.broadcast(parts), "part").withColumn("start", F.col("before_part") + F.col("part_start")).drop("before_part")
 
 
 def document_digests(segments: DataFrame) -> DataFrame:
