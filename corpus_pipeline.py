@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 1024 tokens."""
+    """Tokenize the documents and place their token ids in sequences of 1024."""
     return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
 
 

@@ -9,7 +9,6 @@ of equal length are told apart by rank, so no gap is given twice.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,7 @@ RANK_BUCKETS = 1 << 9
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece of a document (doc_id, text): doc_id, piece, start,
-    length and the CRC-32 of its ids.
+    length and its token ids, four bytes each, the lowest first.
 
     A document is the ids of its whole text and ``end_id``; NULL counts as
     empty. Only documents above ``capacity`` are cut, from the end, so just
@@ -43,21 +42,23 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
                 first = total % capacity or capacity
                 cuts = [0, *range(first, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return texts.mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to
     ``capacity``, filling few sequences without gaps between their rows.
 
-    Every row counts on its own, equal ones too; an empty table stays empty.
-    Full rows have a sequence to themselves, numbered below zero."""
-    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pack-pieces")
+    Other columns, such as the token ids, come along; the search for places
+    doesn't read them. Every row counts on its own, equal ones too; an empty
+    table stays empty. Full rows have a sequence to themselves, numbered below zero."""
+    # Half the bytes of token ids are zeros, which zstd takes out best.
+    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pack-pieces", compression="zstd")
     full = pieces.filter(F.col("length") >= capacity).select(
         "piece_id", (-1 - F.col("piece_id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )

@@ -30,7 +30,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     pieces = packing.token_pieces(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packing.pack(pieces).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ BLANKS = "\t\n\x0b\x0c\r "
 BLANK_PATTERN = r"[\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     This cuts the lineage: a lost executor costs no earlier step, and steps
     that use the rows several times compute them once."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -47,6 +47,17 @@ def test_packing_keeps_every_token_once(odd_documents, odd_rows):
     assert len(sequences) <= 1.02 * -(-expected // 64) + 1
 
 
+def test_packed_rows_hold_the_token_ids(odd_documents, odd_rows):
+    rows = packing.pack(packing.token_pieces(odd_documents, path("byte_bpe_50k.json"), capacity=64), capacity=64).collect()
+    plain = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r["start"]):
+        assert len(r["ids"]) == 4 * r["length"]
+        found[r["doc_id"]].extend(np.frombuffer(r["ids"], "<u4").tolist())
+    once = [r for r in odd_rows if r[0] != 10]
+    assert {i: found[i] for i, *_ in once} == {i: [*plain.encode(text or "", add_special_tokens=False).ids, 2] for i, text, *_ in once}
+
+
 def test_each_round_takes_the_smallest_gap_that_fits(spark):
     rows = spark.createDataFrame(
         [(True, 10, 1), (True, 7, 2), (True, 7, 3), (True, 3, 4), (False, 7, 5), (False, 6, 6), (False, 6, 7), (False, 4, 8), (False, 11, 9)],
