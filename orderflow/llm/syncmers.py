@@ -3,9 +3,9 @@
 A run of 15 characters is an anchor if the smallest of its 8 inner runs of 8
 characters (by hash) is the first or the last one. This depends on nothing
 outside the run, so an edit disturbs only the anchors that it touches. A
-fingerprint holds the anchors of the whole text with the smallest hashes, and
-where they stand; two texts are alike as far as they share anchors at places
-that fit together.
+fingerprint holds all anchors of the whole text and where they stand, so it
+grows with the text; two texts are alike as far as they share stretches of
+anchors at equal distances.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 INNER = 8
 RUN = 15
-ANCHORS = 64
-# Characters by which matched anchors may be shifted against each other.
-DRIFT = 1 << 12
+# Characters of fingerprints that are handed on together.
+BATCH_CHARACTERS = 1 << 23
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-ENTRY = np.dtype([("hash", ">u4"), ("place", ">u4")])
+# Two anchors that follow each other are at most INNER places apart.
+ENTRY = np.dtype([("hash", ">u4"), ("step", "u1")])
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -61,36 +61,39 @@ def anchors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """Up to 64 anchors, smallest hashes first: 8 hexadecimal digits of hash
-    and 8 of place each. Repeated anchors count once, at their first place."""
+    """All anchors of the text in the order of their places: 8 hexadecimal
+    digits of hash and 2 of the distance from the anchor before, or from the
+    text's beginning."""
     hashes, places = anchors(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
-    short = (hashes >> np.uint64(32)).astype(np.uint32)
-    if len(short) > 4 * ANCHORS:
-        # Repeats are rare, so the smallest few hundred nearly always hold enough different ones.
-        small = np.sort(np.argpartition(short, 4 * ANCHORS)[: 4 * ANCHORS])
-        if len(np.unique(short[small])) >= ANCHORS:
-            short, places = short[small], places[small]
-    kept, first = np.unique(short, return_index=True)
-    entries = np.empty(min(len(kept), ANCHORS), ENTRY)
-    entries["hash"], entries["place"] = kept[:ANCHORS], places[first[:ANCHORS]]
+    entries = np.empty(len(hashes), ENTRY)
+    entries["hash"], entries["step"] = hashes >> np.uint64(32), np.diff(places, prepend=0)
     return entries.tobytes().hex()
 
 
+def _links(entries: np.ndarray) -> np.ndarray:
+    """A sorted hash for every two anchors that follow each other, and for the
+    distance between them."""
+    hashes = entries["hash"].astype(np.uint64)
+    return np.sort(_mix(hashes[:-1] * _ODD + (hashes[1:] << np.uint64(8)) + entries["step"][1:]))
+
+
 def likeness(one: str, other: str) -> float:
-    """The estimated share of anchors that two texts have in common (0 to 1).
+    """The share of anchors that two texts have in common (0 to 1).
 
-    Counted over the smallest hashes of both texts together. A shared anchor
-    counts if it is shifted about as much as the middle one of them."""
+    Anchors count in pairs that follow each other at the same distance in both
+    texts. So every shared passage counts, however far it has moved, and as
+    often as both texts hold it. A text with a single anchor has no pair; then
+    the anchors themselves are compared."""
     if one == other:
         return 1.0
     a, b = (np.frombuffer(bytes.fromhex(x), ENTRY) for x in (one, other))
     if not len(a) or not len(b):
         return 0.0
-    seen = np.union1d(a["hash"], b["hash"])[:ANCHORS]
-    shared, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
-    shift = a["place"][i].astype(np.int64) - b["place"][j].astype(np.int64)
-    fits = np.abs(shift - np.median(shift)) <= DRIFT if len(shift) else np.zeros(0, bool)
-    return float(np.count_nonzero(fits & (shared <= seen[-1])) / len(seen))
+    a, b = (np.sort(a["hash"]), np.sort(b["hash"])) if min(len(a), len(b)) == 1 else (_links(a), _links(b))
+    # The n-th of equal values in one text meets the n-th in the other.
+    meets = np.searchsorted(b, a) + np.arange(len(a)) - np.searchsorted(a, a)
+    shared = np.count_nonzero(b[np.minimum(meets, len(b) - 1)][meets < len(b)] == a[meets < len(b)])
+    return shared / (len(a) + len(b) - shared)
 
 
 def with_next(documents: DataFrame, parts: int) -> DataFrame:
@@ -137,7 +140,7 @@ def compare_with_next(documents: DataFrame, parts: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text, guest, part in zip(*(batch[c].array for c in ("doc_id", "text", "guest", "part"))):
                 text = "" if text is None or text is pd.NA else text
                 own = fingerprint(text)
@@ -157,6 +160,10 @@ def compare_with_next(documents: DataFrame, parts: int) -> DataFrame:
                             likeness(last_print, own),
                         )
                     )
+                    held += len(last_print) + len(edited_print)
+                    if held >= BATCH_CHARACTERS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, held = [], 0
                 waiting = None if guest else (doc_id, text, own, part)
             yield pd.DataFrame(rows, columns=columns)
 
