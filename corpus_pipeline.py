@@ -26,17 +26,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base limits or a learned quality rule."""
-    statistics = stored(quality_rules.text_statistics(docs), "quality-statistics")
+    """Drop documents that fail the base limits or a learned quality rule.
+
+    Every row is judged by its own text, also if its id is NULL or reused."""
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    statistics = stored(quality_rules.text_statistics(rows, keep=("document", "doc_id")), "quality-statistics")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    rules = quality_rules.learn_rules(statistics.join(labels, "doc_id"))
-    kept = statistics.filter(quality_rules.verdict(rules)).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rules = quality_rules.learn_rules(statistics.drop("document").join(labels, "doc_id"))
+    return statistics.filter(quality_rules.verdict(rules)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    return simhash.keep_one(docs, simhash.near_duplicates(docs))
+    return simhash.keep_one(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

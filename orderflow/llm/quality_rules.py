@@ -8,7 +8,7 @@ The list is applied as one ordered conditional expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -56,13 +56,14 @@ def repeated_words(text_words: Column) -> Column:
     return _let(text_words, count)
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of every whole text; zeros for NULL."""
+def text_statistics(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and the statistics of every whole text; zeros for
+    NULL."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     characters = F.char_length(text)
     return documents.select(
-        "doc_id",
+        *keep,
         F.size(words(F.col("text"))).cast("long").alias("n_words"),
         _without(text, BLANKS).cast("long").alias("word_chars"),
         (characters - _without(text, SYMBOLS)).cast("long").alias("n_symbols"),

@@ -10,7 +10,7 @@ turned so that another run comes first, and starts at the nodes below it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,15 +40,16 @@ def simhash(text: bytes | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``code`` (the fingerprint as a signed long) per row."""
+def fingerprints(documents: DataFrame, shingle: int = 3, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``code`` (the fingerprint as a signed long) per
+    row."""
 
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
     compute = F.pandas_udf(compute, "long")
-    return documents.select("doc_id", compute(F.col("text").cast("binary")).alias("code"))
+    return documents.select(*keep, compute(F.col("text").cast("binary")).alias("code"))
 
 
 def _turned(code: Column, bits: int) -> Column:
@@ -122,6 +123,16 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
+def _grouped(classes: DataFrame, budget: int) -> tuple[DataFrame, DataFrame]:
+    """Group the distinct codes of ``classes`` (code, first): ``code`` and
+    ``root`` of each, and the smallest ``first`` of each ``root``."""
+    roots = components(trie_join(classes, budget))
+    classes = stored(
+        classes.join(roots, "code", "left").select("code", F.coalesce("root", "code").alias("root"), "first"), "simhash-classes"
+    )
+    return classes.select("code", "root"), classes.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, budget: int = 2) -> DataFrame:
     """``doc_id``, ``code`` and ``component_id`` for every row of ``documents``.
 
@@ -130,18 +141,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, budget: int = 2) ->
     component but never name it. Copies meet through their fingerprint, so
     large groups of copies cost no pairs."""
     coded = stored(fingerprints(documents, shingle), "simhash-codes")
-    classes = coded.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    roots = components(trie_join(classes, budget))
-    classes = stored(
-        classes.join(roots, "code", "left").select("code", F.coalesce("root", "code").alias("root"), "first_id"), "simhash-classes"
-    )
-    names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return coded.join(classes.join(names, "root").select("code", "component_id"), "code").select("doc_id", "code", "component_id")
-
-
-def keep_one(documents: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose id names their component, one per id.
-    Rows without an id can't be told apart and all stay."""
-    kept = grouped.filter("doc_id = component_id").select("doc_id").distinct()
-    unique = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
-    return unique.unionByName(documents.filter("doc_id is null"))
+    codes, firsts = _grouped(coded.groupBy("code").agg(F.min("doc_id").alias("first")), budget)
+    names = codes.join(firsts, "root").select("code", F.col("first").alias("component_id"))
+    return coded.join(names, "code").select("doc_id", "code", "component_id")
+
+
+def keep_one(documents: DataFrame, shingle: int = 3, budget: int = 2) -> DataFrame:
+    """One row of ``documents`` per group of near duplicates: the one with the
+    smallest id, or any if none has an id.
+
+    Rows are told apart by their place in the table, so different texts that
+    share an id all stay, and copies without an id don't."""
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    coded = stored(fingerprints(rows, shingle, keep=("document", "doc_id", "row")), "simhash-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    _, firsts = _grouped(coded.groupBy("code").agg(first), budget)
+    return coded.join(firsts.select("first.row"), "row", "left_semi").select("document.*")
