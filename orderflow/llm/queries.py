@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import language_id, mixing, packing, quality_rules, sharding, simhash, syncmers, token_codes, toxicity, warc
+from orderflow.llm import language_id, mixing, packing, quality_rules, sharding, simhash, subword_lm, syncmers, token_codes, toxicity, vector_codes, warc
 from orderflow.llm.shared import stored
 from orderflow.session import new_work_dir
 from orderflow.sources.tables import read_table
@@ -108,3 +109,23 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint all documents and test them against edited texts."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return syncmers.compare_with_next(read_table(spark, sf_dir, "documents"), parts)
+
+
+def vector_code_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all vectors in 16 bytes each and sum the errors per label."""
+    compressed = vector_codes.compress(read_table(spark, sf_dir, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    summed = vector_codes.with_group_sum(compressed.codes, "error", "label", "label_error")
+    return summed.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every text is; every tenth is held out from learning."""
+    documents = read_table(spark, sf_dir, "documents")
+    learned = _fold("doc_id", 10) != 0
+    counts = subword_lm.count_words(documents, learned)
+    model = subword_lm.fit(counts, documents.filter(learned).count(), tokenizer_file("piece_bpe_32k.model"))
+    scored = subword_lm.score(documents, subword_lm.score_words(counts, model), model)
+    return scored.select(
+        "doc_id", (_fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
