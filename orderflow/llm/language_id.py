@@ -8,7 +8,6 @@ windows of one length, which are answered in batches and averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +20,9 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 BATCH = 512
+# Letters of the texts whose windows are in memory at once, but for one text.
+TOGETHER = 1_000_000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -53,6 +53,10 @@ class Network:
         return scores / scores.sum(axis=1, keepdims=True)
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
 def cut_windows(text: bytes) -> np.ndarray:
     """The whole text as rows of 256 bytes, A to Z lower-cased, the last row
     filled up with blanks."""
@@ -108,7 +112,7 @@ def fit(labelled: DataFrame, most_rows: int = 6_000, most_windows: int = 2) -> N
         for batch in batches:
             rows = []
             for text, lang in zip(batch["text"], batch["lang"]):
-                if _LETTER.search(text):
+                if has_letter(text):
                     windows = cut_windows(text.encode())
                     chosen = np.unique(np.linspace(0, len(windows) - 1, most_windows).astype(int))
                     rows += [(windows[i].tobytes(), lang) for i in chosen]
@@ -130,7 +134,7 @@ def identify(documents: DataFrame, network: Network) -> DataFrame:
     NULL texts and texts without a letter are ``und`` with score 0."""
 
     def answer(texts: pd.Series) -> pd.DataFrame:
-        known = [bool(t) and bool(_LETTER.search(t)) for t in texts]
+        known = [has_letter(t) for t in texts]
         answers = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
         pieces = [cut_windows(t.encode()) for t, k in zip(texts, known) if k]
         if pieces:
@@ -144,6 +148,10 @@ def identify(documents: DataFrame, network: Network) -> DataFrame:
 
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.concat([answer(batch[i : i + 1000].reset_index(drop=True)) for i in range(0, max(len(batch), 1), 1000)], ignore_index=True)
+            # Texts are answered together up to a number of letters.
+            filled = batch.str.len().fillna(0).cumsum() // TOGETHER
+            yield pd.concat([answer(part.reset_index(drop=True)) for _, part in batch.groupby(filled)] or [answer(batch)], ignore_index=True)
 
-    return documents.withColumn("language", F.pandas_udf(compute, "lang string, score double")("text"))
+    # Spark repeats a deterministic function where its result is filtered.
+    identified = F.pandas_udf(compute, "lang string, score double").asNondeterministic()
+    return documents.withColumn("language", identified("text"))

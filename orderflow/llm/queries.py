@@ -40,8 +40,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; every fifth is held out from learning."""
     documents = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    learnable = documents.select("doc_id", "text").filter(_fold("doc_id", 5) != 0).join(labels, "doc_id")
-    scored = toxicity.score(documents, toxicity.fit(learnable))
+    scored = toxicity.score(documents, toxicity.fit(documents, labels.filter(_fold("doc_id", 5) != 0)))
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

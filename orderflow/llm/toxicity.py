@@ -16,9 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.llm.shared import stored
+
 # "You" and "your" in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     "you your yours yourself du dich dir dein deine deinen ihr euch tu te toi ton ta tes vous votre vos tú ti usted ustedes vosotros".split()
@@ -144,23 +146,38 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
     return np.array([m for m, _ in ends]), np.maximum.accumulate([c for _, c in ends])
 
 
-def fit(labelled: DataFrame, most_rows: int = 20_000) -> Model:
-    """Fit on rows (doc_id, text, toxic), about ``most_rows`` of them at most,
-    chosen by a hash of the id. Rows without text or label are not used."""
-    labelled = labelled.filter("text is not null and toxic is not null")
-    total = labelled.count()
-    turn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.filter(turn < most_rows / max(total, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    lexicon = learn_lexicon(sample)
-    described = describe(sample, lexicon, "toxic int").toPandas()
-    if described["toxic"].nunique() < 2:
+def sample_rows(documents: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
+    """``text``, ``toxic`` and ``calibrates`` (every fourth) of about
+    ``most_rows`` labelled documents, chosen by a hash of the id; stored.
+
+    The labels are sampled before they meet the texts, so they can be broadcast
+    and no text is shuffled."""
+
+    def turn(purpose: str) -> Column:
+        return F.pmod(F.xxhash64(F.col("doc_id"), F.lit(purpose)), F.lit(1 << 20)) / float(1 << 20)
+
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
+    chosen = labels.filter(turn("sample") < most_rows / max(labels.count(), 1))
+    texts = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
+    return stored(texts.select("text", "toxic", (turn("calibration") < 0.25).alias("calibrates")), "toxicity-sample")
+
+
+def fit(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Model:
+    """Fit on the texts of ``documents`` (doc_id, text) that ``labels`` (doc_id,
+    toxic) marks, about ``most_rows`` of them at most. Rows without text or
+    label are not used. The calibration uses rows from which neither lexicon
+    nor trees have learned."""
+    sample = sample_rows(documents, labels, most_rows)
+    lexicon = learn_lexicon(sample.filter("not calibrates"))
+    described = describe(sample, lexicon, "toxic int, calibrates boolean").toPandas()
+    unseen = described["calibrates"].to_numpy(bool)
+    if described["toxic"][~unseen].nunique() < 2 or not unseen.any():
         chance = float(described["toxic"].mean()) if len(described) else 0.0
         return Model(lexicon, [], np.zeros(1), np.array([chance]))
-    rows = np.array(sorted([*x, toxic] for x, toxic in zip(described["features"], described["toxic"])))
-    rows, labels = rows[:, :-1], rows[:, -1]
-    unseen = np.arange(len(rows)) % 4 == 0
-    trees = boost(rows[~unseen], labels[~unseen])
-    return Model(lexicon, trees, *calibrate(np.round(margin(trees, rows[unseen]), 3), labels[unseen]))
+    rows = np.array(sorted([*x, u, toxic] for x, u, toxic in zip(described["features"], unseen, described["toxic"])))
+    rows, unseen, marks = rows[:, :-2], rows[:, -2] == 1, rows[:, -1]
+    trees = boost(rows[~unseen], marks[~unseen])
+    return Model(lexicon, trees, *calibrate(np.round(margin(trees, rows[unseen]), 3), marks[unseen]))
 
 
 def describe(documents: DataFrame, lexicon: frozenset[str], kept: str) -> DataFrame:

@@ -40,12 +40,13 @@ def test_language_of_unseen_texts(spark, odd_documents, no_documents):
 
 
 def test_toxic_texts_score_higher(spark, odd_documents, no_documents):
-    model = toxicity.fit(labelled(spark))
+    documents = labelled(spark, 1200)
+    model = toxicity.fit(documents, documents)
     assert set(INSULTS) <= model.lexicon
     scores = toxicity.score(labelled(spark, 200, seed=2), model).collect()
     assert min(r["score"] for r in scores if r["doc_id"] % 5 == 0) > 0.5 > max(r["score"] for r in scores if r["doc_id"] % 5)
     assert all(0 <= r["score"] <= 1 for r in toxicity.score(odd_documents, model).collect())
-    nothing = toxicity.fit(no_documents.withColumn("toxic", F.lit(1)))
+    nothing = toxicity.fit(no_documents, labelled(spark))
     assert {r["score"] for r in toxicity.score(odd_documents, nothing).collect()} == {0.0}
 
 
