@@ -16,8 +16,10 @@ Rules:
 * typed columns must fit their type exactly, otherwise the column is NULL and
   the raw text goes to the rescued-data object, as do non-empty values of
   columns outside the expected set;
-* a line whose field count differs from its header's is malformed: all
-  columns NULL and the whole line rescued as ``_corrupt_record``.
+* a line whose field count differs from its header's, or that is not valid
+  UTF-8, is malformed: all columns NULL and the whole line rescued as
+  ``_corrupt_record``, with a replacement character for bytes that can't be
+  read.
 """
 
 from __future__ import annotations
@@ -30,10 +32,10 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, Strin
 
 from orderflow.sources.tables import LANDED_COLUMNS, RAW_SCHEMA
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted section (the line is first given an even quote count).
-# Possessive quantifiers keep the look-ahead linear: no backtracking.
-_UNQUOTED_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# A field and the comma that ends it: text without quotes and commas, and whole
+# quoted sections (the line is first given an even quote count). Every character
+# is read once.
+_FIELD = '((?:[^",]++|"[^"]*+")*+),'
 INT_PATTERN = r"^-?[0-9]+(\.0+)?$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -49,7 +51,7 @@ def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a CSV line."""
     quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
     balanced = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    return F.split(balanced, _UNQUOTED_COMMA, -1)
+    return F.regexp_extract_all(F.concat(balanced, F.lit(",")), F.lit(_FIELD), F.lit(1))
 
 
 def field_count(line: Column) -> Column:
@@ -97,14 +99,15 @@ def parse_csv_rows(
     (the same entries as a map) for rows with ``header`` and ``line``."""
     staged = rows.select(
         *keep,
-        F.col("line"),
-        field_values(F.col("header")).alias("_names"),
+        F.make_valid_utf8("line").alias("_line"),
+        field_values(F.make_valid_utf8("header")).alias("_names"),
         field_values(F.col("line")).alias("_values"),
-    ).withColumn("_malformed", F.size("_names") != F.size("_values"))
+        F.is_valid_utf8("line").alias("_readable"),
+    ).withColumn("_malformed", (F.size("_names") != F.size("_values")) | ~F.col("_readable"))
 
     texts = staged.select(
         *keep,
-        "line",
+        "_line",
         "_names",
         "_values",
         "_malformed",
@@ -126,7 +129,7 @@ def parse_csv_rows(
         & (F.array_position(F.col("_names"), e["k"]) == i + 1),
     )
     rescued = F.concat(F.filter(F.array(*misfits), lambda e: e.isNotNull()), extras)
-    rescued_map = F.when(F.col("_malformed"), F.create_map(F.lit(CORRUPT_RECORD), F.col("line"))).otherwise(
+    rescued_map = F.when(F.col("_malformed"), F.create_map(F.lit(CORRUPT_RECORD), F.col("_line"))).otherwise(
         F.map_from_entries(rescued)
     )
     parsed = texts.select(

@@ -191,9 +191,13 @@ class OrderTablesJob:
         return self._publish("order_change_log", build_changes(clean), "order_change_log", change_log_rules())
 
     def latest(self, changes: DataFrame) -> DataFrame:
+        """Store the latest state that follows from a whole change log."""
+        return self.live_rows(latest_state(changes))
+
+    def live_rows(self, latest: DataFrame) -> DataFrame:
         """Store the latest state; the rules daily sales checks on its input
         rows are counted while writing it."""
-        return self._publish("latest_order_state", latest_state(changes), "daily_sales", sales_input_rules())
+        return self._publish("latest_order_state", latest, "daily_sales", sales_input_rules())
 
     def history(self, changes: DataFrame) -> DataFrame:
         return self._publish("order_line_history", state_history(changes))

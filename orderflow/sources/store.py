@@ -30,18 +30,18 @@ def _hadoop(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
-def list_committed_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
-    """Names of sub-folders of ``path`` that hold a committed write, sorted."""
-    fs, jpath, jvm = _hadoop(spark, path)
+def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of sub-folders of ``path``, sorted; none if it does not exist."""
+    fs, jpath, _ = _hadoop(spark, path)
     if not fs.exists(jpath):
         return []
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS)):
-                names.append(name)
-    return sorted(names)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def list_committed_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of sub-folders of ``path`` that hold a committed write, sorted."""
+    return [name for name in list_dirs(spark, path, prefix) if is_committed(spark, f"{path}/{name}")]
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

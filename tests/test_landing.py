@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.csv_lines import parse_csv_rows
 from orderflow.plans.landing import file_report, inferred_schema, malformed_lines, rescued_values
-from orderflow.sources.landing import data_lines, ingest_landing, parse_landed, with_headers
+from orderflow.sources.landing import data_lines, ingest_landing, landed_rows, parse_landed, read_ingested, read_landing_text, with_headers
 from orderflow.sources.tables import LANDED_COLUMNS, LANDING_LINES_SCHEMA, read_landing_lines
 
 HEADER = ",".join(LANDED_COLUMNS)
@@ -165,14 +165,47 @@ def test_incremental_ingestion_reads_each_file_once(spark, tmp_path):
 
     land("one.csv", [HEADER, GOOD, GOOD])
     ingest_landing(spark, str(landing), f"{work}/raw", f"{work}/cp")
-    assert spark.read.parquet(f"{work}/raw").count() == 2
+    assert read_ingested(spark, f"{work}/raw").count() == 2
     ingest_landing(spark, str(landing), f"{work}/raw", f"{work}/cp")
-    assert spark.read.parquet(f"{work}/raw").count() == 2
+    assert read_ingested(spark, f"{work}/raw").count() == 2
     land("two.csv", [HEADER, GOOD.replace("500", "501")])
     land("one_again.csv", [HEADER, GOOD, GOOD])
     land("ignored.txt", [HEADER, GOOD])
     ingest_landing(spark, str(landing), f"{work}/raw", f"{work}/cp")
-    raw = spark.read.parquet(f"{work}/raw")
+    raw = read_ingested(spark, f"{work}/raw")
     assert raw.count() == 5
     assert raw.filter(F.col("InvoiceNo") == "501").count() == 1
     assert sorted(os.listdir(landing)) == ["ignored.txt", "one.csv", "one_again.csv", "two.csv"]
+
+
+def test_large_files_are_read_by_several_tasks(spark, tmp_path):
+    header = HEADER.encode()
+    good = [GOOD.replace("500", str(n)).encode() for n in range(3000)]
+    # Made-up damage: a byte that is no UTF-8, and a data line equal to the header.
+    damaged = good[:1500] + [b"\xff" + GOOD.encode(), header] + good[1500:]
+    (tmp_path / "large.csv").write_bytes(b"\n".join([header, *damaged]))
+    (tmp_path / "windows.csv").write_bytes(b"\r\n".join([b"InvoiceNo,StockCode", b"7,A", b"", b"8,B", b""]))
+    (tmp_path / "empty.csv").write_bytes(b"")
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        text = read_landing_text(spark, str(tmp_path))
+        assert text.filter(F.col("path").endswith("large.csv")).select("block_start").distinct().count() > 10
+        rows = landed_rows(text).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    corrupt = [json.loads(r._rescued_data)["_corrupt_record"] for r in rows if r._rescued_data and "_corrupt" in r._rescued_data]
+    assert corrupt == ["\ufffd" + GOOD]
+    invoices = sorted(r.InvoiceNo for r in rows if r.InvoiceNo)
+    assert invoices == sorted([*map(str, range(3000)), "InvoiceNo", "7", "8"])
+
+
+def test_repeated_micro_batch_adds_nothing(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "one.csv").write_text(f"{HEADER}\n{GOOD}\n")
+    for _ in range(2):
+        ingest_landing(spark, f"{tmp_path}/landing", f"{tmp_path}/raw", f"{tmp_path}/checkpoint")
+        # Without its commit, the micro-batch runs again.
+        for name in ("0", ".0.crc"):
+            (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    assert read_ingested(spark, f"{tmp_path}/raw").count() == 1
