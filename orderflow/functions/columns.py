@@ -7,6 +7,8 @@ instead of raising on bad input).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -55,18 +57,27 @@ def not_nan(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """A double as an exact decimal; NaN and infinities become NULL."""
+    """A double as an exact decimal; NULL if it is not finite, or 1e30 or more."""
     return _col(c).try_cast(MONEY_TYPE)
 
 
+def _exact_or_plain(c: Column | str, exact: Callable[[Column], Column], plain: Callable[[Column], Column]) -> Column:
+    """``exact`` over decimals, in cents. Where an amount or the result has too
+    many digits for that, ``plain`` over doubles: no amount is left out."""
+    finite = F.when(F.abs(_col(c)) < float("inf"), _col(c))
+    in_cents = F.round(exact(money(c)), 2).cast("double")
+    return F.when(F.max(F.abs(finite)) < 1e30, F.coalesce(in_cents, plain(finite))).otherwise(plain(finite))
+
+
 def money_sum(c: Column | str) -> Column:
-    """Exact decimal sum of a double column, NaN skipped; NULL if nothing left."""
-    return F.sum(money(c))
+    """Sum of a double column, exact and rounded to cents; values that are not
+    finite are skipped, NULL if nothing is left."""
+    return _exact_or_plain(c, F.try_sum, F.sum)
 
 
 def money_avg(c: Column | str) -> Column:
-    """Exact decimal mean of a double column, NaN skipped; NULL if nothing left."""
-    return F.avg(money(c))
+    """Mean of a double column, in the same way."""
+    return _exact_or_plain(c, F.try_avg, F.avg)
 
 
 def round_money(c: Column | str) -> Column:

@@ -59,11 +59,15 @@ def accumulate_changes(
     carry: Sequence[str] = CARRY_COLUMNS,
     columns: Sequence[str] = CHANGE_COLUMNS,
     within: Sequence[str] = (),
+    wins_ties: Column | None = None,
 ) -> DataFrame:
     """Accumulators of a change log: one row per key, or per key and values
-    of the columns ``within``."""
+    of the columns ``within``. Where ``wins_ties`` is true, an UPSERT comes
+    after all others of its sequence."""
     seq = sequence()
     tie = F.xxhash64(*[F.col(c) for c in columns])
+    if wins_ties is not None:
+        tie = F.when(wins_ties, F.lit(2**63 - 1)).otherwise(tie)
     is_del = _is_delete()
     fixed = _fixed_columns(columns, key, carry)
     return changes.groupBy(key, *within).agg(
@@ -163,12 +167,14 @@ def merge_into_state(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     Each stored row acts as an UPSERT with its own sequence, so an older new
     event cannot override it, NULLs in newer UPSERTs keep stored values and a
-    newer DELETE removes the key. Merging the same events again is a no-op
-    because the fold is idempotent."""
+    newer DELETE removes the key. A stored row wins over events of its own
+    sequence, which it may hold already: merging the same events again changes
+    nothing."""
     stored_as_upserts = stored.select(
-        *[F.lit("UPSERT").alias(c) if c == "cdc_operation" else F.col(c) for c in CHANGE_COLUMNS]
+        *[F.lit("UPSERT").alias(c) if c == "cdc_operation" else F.col(c) for c in CHANGE_COLUMNS], F.lit(True).alias("_stored")
     )
-    return latest_state(stored_as_upserts.unionByName(changes.select(CHANGE_COLUMNS)))
+    events = changes.select(*CHANGE_COLUMNS, F.lit(False).alias("_stored"))
+    return finish_state(accumulate_changes(stored_as_upserts.unionByName(events), wins_ties=F.col("_stored")))
 
 
 def key_activity(changes: DataFrame, key: str = KEY) -> DataFrame:

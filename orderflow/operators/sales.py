@@ -42,11 +42,12 @@ def daily_sales_measures(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_lines_count"),
         F.count_distinct("customer_id").alias("customers_count"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.round(money_sum("line_amount"), 2).alias("_gross"),
-        money_avg("unit_price").alias("_avg_price"),
+        money_sum("line_amount").alias("gross_sales_amount"),
+        money_avg("unit_price").alias("avg_unit_price"),
         F.count_if(has_text("promo_code")).alias("promo_order_lines_count"),
         F.max("invoice_timestamp").alias("latest_invoice_ts"),
     )
+    orders = F.greatest(F.col("orders_count"), F.lit(1))
     return agg.select(
         "order_date",
         "country",
@@ -54,15 +55,15 @@ def daily_sales_measures(latest: DataFrame) -> DataFrame:
         "order_lines_count",
         "customers_count",
         "units_sold",
-        F.col("_gross").cast("double").alias("gross_sales_amount"),
-        round_money("_avg_price").alias("avg_unit_price"),
+        "gross_sales_amount",
+        "avg_unit_price",
         "promo_order_lines_count",
         "latest_invoice_ts",
         # Cents divided by an integer keep about 16 decimals, so rounding
-        # to cents happens once.
-        round_money(F.col("_gross").cast("decimal(24,2)") / F.greatest(F.col("orders_count"), F.lit(1))).alias(
-            "avg_order_value"
-        ),
+        # to cents happens once. Amounts beyond that have no cents.
+        F.coalesce(
+            round_money(F.col("gross_sales_amount").try_cast("decimal(24,2)") / orders), F.col("gross_sales_amount") / orders
+        ).alias("avg_order_value"),
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.columns import has_text, money_sum, round_money
+from orderflow.functions.columns import has_text, money_sum
 from orderflow.operators.apply_changes import latest_state
 from orderflow.operators.changes import is_delete_status
 from orderflow.operators.sales import daily_sales as daily_sales_from_latest
@@ -28,7 +28,7 @@ from orderflow.sources.tables import read_order_events
 
 
 def _gross(c: str = "line_amount") -> Column:
-    return round_money(money_sum(c))
+    return money_sum(c)
 
 
 def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def return_lines_report(changes: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("return_lines"),
             F.count_if(F.col("invoice_no").startswith("C")).alias("c_invoice_lines"),
             F.coalesce(-F.sum(F.when(negative, F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_units"),
-            round_money(-money_sum(F.when(negative, F.col("line_amount")))).alias("returned_amount"),
+            money_sum(F.when(negative, -F.col("line_amount"))).alias("returned_amount"),
         )
     )
 
@@ -262,7 +262,7 @@ def returns_with_purchases(final: DataFrame, latest: DataFrame) -> DataFrame:
     returns = (
         final.filter(F.col("invoice_no").startswith("C") & (F.col("quantity") < 0) & ~is_delete_status())
         .groupBy("invoice_no", "stock_code", "customer_id", "invoice_timestamp")
-        .agg((-F.sum("quantity")).alias("returned_units"), round_money(-money_sum("line_amount")).alias("returned_amount"))
+        .agg((-F.sum("quantity")).alias("returned_units"), money_sum(-F.col("line_amount")).alias("returned_amount"))
     )
     purchase = F.struct("invoice_no", "order_date")
     purchases = latest.filter("customer_id is not null and invoice_timestamp is not null").select(
@@ -324,7 +324,7 @@ def basket_size_report(latest: DataFrame) -> DataFrame:
     )
     return per_invoice.groupBy("basket_lines").agg(
         F.count(F.lit(1)).alias("invoices"),
-        round_money(F.sum("_amount")).alias("gross_sales_amount"),
+        money_sum("_amount").alias("gross_sales_amount"),
     )
 
 
@@ -373,7 +373,7 @@ def customer_cohort_report(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum("_orders").cast("bigint").alias("orders_count"),
         F.sum("_lines").cast("bigint").alias("order_lines_count"),
-        round_money(F.sum("_amount")).alias("gross_sales_amount"),
+        money_sum("_amount").alias("gross_sales_amount"),
     ).select(
         "cohort_month",
         "activity_month",

@@ -46,7 +46,7 @@ def run_all_tables(
 ) -> DataFrame:
     """Take in all newly landed files, publish, and return the latest state.
 
-    Nothing is published while no file has ever landed a row."""
+    The published tables are empty as long as no valid row has landed."""
     lines = stream_landing_text(spark, landing_dir, max_files_per_trigger, pattern)
     query = (
         lines.writeStream.option("checkpointLocation", checkpoint_dir)
