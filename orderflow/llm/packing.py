@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.shared import stored, with_start
 from orderflow.llm.tokens import worker_encoder
+from orderflow.session import new_work_dir
 
 # Groups in which rows of equal length are ranked.
 RANK_BUCKETS = 1 << 9
@@ -45,9 +46,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
                     rows.append((doc_id, piece, start, stop - start, ids[4 * start : 4 * stop]))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    # As numbers, pandas would round large ids beside a NULL.
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    cut_texts = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids binary")
+    return cut_texts.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -65,27 +67,29 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     open_rows = pieces.filter(F.col("length") < capacity).select(
         F.lit(False).alias("is_gap"), F.col("length").alias("size"), F.col("piece_id").alias("id")
     )
-    placed, opened, matched = full, 0, 0
-    while True:
-        documents, tokens = open_rows.filter("not is_gap").agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-        if not documents:
-            break
+    spark, rounds = pieces.sparkSession, new_work_dir(pieces.sparkSession, "pack-rounds")
+    waiting, tokens = open_rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    opened, matched, count = 0, 0, 0
+    is_placed = "not is_gap and other_id is not null"
+    while waiting:
         if not matched:
             new = -(-tokens // capacity)
-            gaps = pieces.sparkSession.range(opened, opened + new).select(
-                F.lit(True).alias("is_gap"), F.lit(capacity).cast("long").alias("size"), "id"
-            )
+            gaps = spark.range(opened, opened + new).select(F.lit(True).alias("is_gap"), F.lit(capacity).cast("long").alias("size"), "id")
             open_rows, opened = open_rows.unionByName(gaps), opened + new
-        round_rows = stored(match_round(open_rows), "pack-round")
-        pairs = round_rows.filter("not is_gap and other_id is not null")
-        matched = pairs.count()
-        placed = placed.unionByName(
-            pairs.select(
-                F.col("id").alias("piece_id"), F.col("other_id").alias("sequence_id"), (capacity - F.col("other_size")).alias("offset")
-            )
-        )
+        path, count = f"{rounds}/round={count}", count + 1
+        found = match_round(open_rows)
+        found.write.parquet(path)
+        round_rows = spark.read.schema(found.schema).parquet(path)
+        waits = F.expr("not is_gap and other_id is null")
+        matched, waiting, tokens = round_rows.agg(F.count_if(F.expr(is_placed)), F.count_if(waits), F.sum(F.when(waits, F.col("size")))).first()
         left = F.when(F.col("is_gap"), F.col("size") - F.coalesce("other_size", F.lit(0))).otherwise(F.col("size"))
         open_rows = round_rows.filter("is_gap or other_id is null").select("is_gap", left.alias("size"), "id").filter("size > 0")
+    placed = full
+    if count:
+        # One scan over all rounds, however many there were.
+        pairs = spark.read.schema(found.schema).parquet(rounds).filter(is_placed)
+        offset = (capacity - F.col("other_size")).alias("offset")
+        placed = full.unionByName(pairs.select(F.col("id").alias("piece_id"), F.col("other_id").alias("sequence_id"), offset))
     return pieces.join(placed, "piece_id").drop("piece_id")
 
 

@@ -168,8 +168,10 @@ def compare_with_next(documents: DataFrame, parts: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=columns)
 
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return with_next(documents, parts).mapInPandas(
+    # Ids are text on their way through pandas, which would round large ones.
+    rows = with_next(documents, parts).withColumn("doc_id", F.col("doc_id").cast("string"))
+    compared = rows.mapInPandas(
         compare,
-        f"doc_id {id_type}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+        "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
+    return compared.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))

@@ -104,7 +104,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
-                doc_ids.append(None if pd.isna(doc_id) else doc_id)
+                doc_ids.append(doc_id)
                 texts.append((encoder.encode(text) if text else b"") + end)
                 size += len(texts[-1]) // 4
                 if size >= segment_tokens:
@@ -114,11 +114,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             yield segment()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
+    # Ids are text on their way through pandas, which would round large ones.
     (
         documents.select("doc_id", F.col("text").cast("binary").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInPandas(segments, f"part int, part_start long, tokens long, doc_ids array<{id_type}>, lengths array<long>, codes binary")
+        .select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+        .mapInPandas(segments, "part int, part_start long, tokens long, doc_ids array<string>, lengths array<long>, codes binary")
+        .withColumn("doc_ids", F.col("doc_ids").cast(f"array<{id_type}>"))
         .write.parquet(path)
     )
 
@@ -146,7 +149,6 @@ def document_digests(segments: DataFrame) -> DataFrame:
                 sums = [zlib.crc32(ids[4 * (stop - n) : 4 * stop]) for n, stop in zip(lengths, stops)]
                 yield pd.DataFrame({"doc_id": doc_ids, "start": start + stops - lengths, "n_tokens": lengths, "ids_crc32": sums})
 
-    id_type = segments.schema["doc_ids"].dataType.elementType.simpleString()
-    return segments.select("start", "doc_ids", "lengths", "codes").mapInPandas(
-        digests, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long"
-    )
+    rows = segments.select("start", F.col("doc_ids").cast("array<string>").alias("doc_ids"), "lengths", "codes")
+    described = rows.mapInPandas(digests, "doc_id string, start long, n_tokens long, ids_crc32 long")
+    return described.withColumn("doc_id", F.col("doc_id").cast(segments.schema["doc_ids"].dataType.elementType))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orderflow.llm import packing, token_codes
+from orderflow.llm import packing, syncmers, token_codes
 from orderflow.llm.tokens import TextEncoder
 from orderflow.session import new_work_dir
 
@@ -95,3 +95,15 @@ def test_token_files_give_back_every_document(spark, odd_documents, odd_rows, no
     empty = new_work_dir(spark, "token-files")
     token_codes.write_token_files(no_documents, empty, path("word_bpe_49k.json"))
     assert token_codes.document_digests(token_codes.read_token_files(spark, empty)).count() == 0
+
+
+def test_large_ids_survive_beside_a_missing_one(spark):
+    documents = spark.createDataFrame([(2**53 + 1, "a b"), (None, "c"), (2**62 + 1, None)], "doc_id long, text string").coalesce(1)
+    files = new_work_dir(spark, "large-ids")
+    token_codes.write_token_files(documents, files, path("word_bpe_49k.json"))
+    results = [
+        packing.pack(packing.token_pieces(documents, path("byte_bpe_50k.json"))),
+        token_codes.document_digests(token_codes.read_token_files(spark, files)),
+        syncmers.compare_with_next(documents, 1),
+    ]
+    assert all({r["doc_id"] for r in found.collect()} == {2**53 + 1, None, 2**62 + 1} for found in results)
