@@ -15,7 +15,7 @@ import argparse
 
 from orderflow.plans.orders import refresh_all_tables
 from orderflow.session import build_session, use_utc
-from orderflow.sources.landing import ingest_landing
+from orderflow.sources.landing import ingest_landing, read_ingested
 from orderflow.sources.store import TableStore
 
 
@@ -38,9 +38,8 @@ def main(argv: list[str] | None = None) -> None:
         sales = refresh_all_tables(spark, args.tables, TableStore(spark, args.store))
         print(f"daily_sales rows: {sales.count()}")
     else:
-        query = ingest_landing(spark, args.landing, args.raw, args.checkpoint)
-        files = sum(p.numInputRows for p in query.recentProgress)
-        print(f"landed files read: {files}")
+        ingest_landing(spark, args.landing, args.raw, args.checkpoint)
+        print(f"raw table rows: {read_ingested(spark, args.raw).count()}")
 
 
 if __name__ == "__main__":

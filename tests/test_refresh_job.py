@@ -68,7 +68,7 @@ def test_command_line_refresh_and_ingest(spark, small, tmp_path, capsys):
     line = "1,A,Mug,1,5/13/2026 0:00,1.5,7,Serbia,Normal,web,batch-1,2026-05-13 10:00:00,"
     (landing / "one.csv").write_text(",".join(LANDED_COLUMNS) + "\n" + line + "\n", encoding="utf-8")
     main(["ingest", str(landing), str(tmp_path / "raw"), str(tmp_path / "cp")])
-    assert "landed files read: 1" in capsys.readouterr().out
+    assert "raw table rows: 1" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "raw")).count() == 1
 
 
