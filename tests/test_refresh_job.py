@@ -56,6 +56,7 @@ def test_failed_order_date_rule_keeps_published_sales(spark, small, tmp_path):
 
 def test_command_line_refresh_and_ingest(spark, small, tmp_path, capsys):
     from orderflow.__main__ import main
+    from orderflow.sources.landing import read_ingested
     from orderflow.sources.tables import LANDED_COLUMNS
 
     main(["refresh", small, str(tmp_path / "store")])
@@ -69,7 +70,7 @@ def test_command_line_refresh_and_ingest(spark, small, tmp_path, capsys):
     (landing / "one.csv").write_text(",".join(LANDED_COLUMNS) + "\n" + line + "\n", encoding="utf-8")
     main(["ingest", str(landing), str(tmp_path / "raw"), str(tmp_path / "cp")])
     assert "raw table rows: 1" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "raw")).count() == 1
+    assert read_ingested(spark, str(tmp_path / "raw")).count() == 1
 
 
 def test_cluster_settings_scale_with_input():
