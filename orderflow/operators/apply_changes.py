@@ -145,19 +145,37 @@ def state_history(changes: DataFrame) -> DataFrame:
     after it; ``valid_to_ts`` and ``valid_to_batch_id`` are the key's next
     sequence, NULL on the current version. As accumulators merge with ``max``,
     the state after a sequence is the running ``max`` up to it. Deliveries of
-    one sequence are combined before the shuffle, so a key's rows in a task
-    are its distinct sequences, however often they were sent."""
+    one sequence are combined before the shuffle.
+
+    A key is never gathered in one task: each of its days has running maxima
+    of its own, and one row per day carries them, and the first sequence of
+    the next day, across days."""
     sequence_columns = ["cdc_sequence_ts", "cdc_sequence_batch_id"]
     steps = accumulate_changes(changes, within=sequence_columns)
-    by_sequence = Window.partitionBy(KEY).orderBy(*sequence_columns)
-    so_far = by_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     parts = [c for c in steps.columns if c not in (KEY, *sequence_columns)]
-    states = steps.select(
-        KEY,
-        *[F.max(c).over(so_far).alias(c) for c in parts],
-        F.lead("cdc_sequence_ts").over(by_sequence).alias("valid_to_ts"),
-        F.lead("cdc_sequence_batch_id").over(by_sequence).alias("valid_to_batch_id"),
-        F.lead(F.lit(False), 1, True).over(by_sequence).alias("is_current"),
+    # Sequences without a time come first, as in the fold.
+    steps = steps.withColumn("_day", F.coalesce(F.to_date("cdc_sequence_ts"), F.lit("0001-01-01").cast("date")))
+    here = F.struct(*sequence_columns)
+
+    by_day = Window.partitionBy(KEY).orderBy("_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy(KEY, "_day").agg(F.min(here).alias("_first"), *[F.max(c).alias(c) for c in parts])
+    carried = days.select(
+        KEY, "_day", F.lead("_first").over(by_day).alias("_next_day"), *[F.max(c).over(earlier).alias(f"_earlier{c}") for c in parts]
+    )
+
+    in_day = Window.partitionBy(KEY, "_day").orderBy(*sequence_columns)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (
+        steps.join(carried, [KEY, "_day"])
+        .withColumn("_next", F.coalesce(F.lead(here).over(in_day), F.col("_next_day")))
+        .select(
+            KEY,
+            *[F.greatest(F.max(c).over(so_far), F.col(f"_earlier{c}")).alias(c) for c in parts],
+            F.col("_next.cdc_sequence_ts").alias("valid_to_ts"),
+            F.col("_next.cdc_sequence_batch_id").alias("valid_to_batch_id"),
+            F.col("_next").isNull().alias("is_current"),
+        )
     )
     return finish_state(states, extra=["valid_to_ts", "valid_to_batch_id", "is_current"])
 

@@ -111,12 +111,14 @@ def parse_csv_rows(
         "_names",
         "_values",
         "_malformed",
-        *[_value_of(name).alias(f"_text_{name}") for name in types],
+        *[_value_of(name).alias(f"_text_{n}") for n, name in enumerate(types)],
     )
 
-    typed = {name: typed_value(F.col(f"_text_{name}"), t) for name, t in types.items()}
+    # Header names may hold any character, so texts are found by number.
+    text = {name: F.col(f"_text_{n}") for n, name in enumerate(types)}
+    typed = {name: typed_value(text[name], t) for name, t in types.items()}
     misfits = [
-        F.when(F.col(f"_text_{name}").isNotNull() & typed[name].isNull(), F.struct(F.lit(name).alias("k"), F.col(f"_text_{name}").alias("v")))
+        F.when(text[name].isNotNull() & typed[name].isNull(), F.struct(F.lit(name).alias("k"), text[name].alias("v")))
         for name, t in types.items()
         if not isinstance(t, StringType)
     ]
@@ -137,10 +139,7 @@ def parse_csv_rows(
         *[F.when(~F.col("_malformed"), typed[name]).alias(name) for name in types],
         rescued_map.alias("_all_rescued"),
     )
-    rescued_cols = [c for c in parsed.columns if c != "_all_rescued"]
-    nonempty = parsed.select(
-        *rescued_cols, F.when(F.size("_all_rescued") > 0, F.col("_all_rescued")).alias("_rescued_map")
-    )
+    nonempty = parsed.withColumn("_rescued_map", F.when(F.size("_all_rescued") > 0, F.col("_all_rescued"))).drop("_all_rescued")
     return nonempty.withColumn("_rescued_data", F.to_json("_rescued_map"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from orderflow.operators.csv_lines import (
     DOUBLE_PATTERN,
@@ -19,12 +20,19 @@ from orderflow.operators.csv_lines import (
     field_values,
     parse_csv_rows,
 )
-from orderflow.session import use_utc
+from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.landing import data_lines, with_headers
+from orderflow.sources.store import TableStore
 from orderflow.sources.tables import LANDED_COLUMNS, read_landing_lines
 
 # Candidate types, most specific first.
-INFERRED_TYPES = ["int", "bigint", "double", "timestamp", "string"]
+INFERRED_TYPES: dict[str, DataType] = {
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "timestamp": TimestampType(),
+    "string": StringType(),
+}
 _DIGITS = r"^-?[0-9]+$"
 
 
@@ -61,7 +69,7 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
     )
     joined = files.join(stats, "column_name", "left")
     inferred = F.lit("string")
-    for t in reversed(INFERRED_TYPES[:-1]):
+    for t in reversed(list(INFERRED_TYPES)[:-1]):
         inferred = F.when(F.coalesce(F.col(f"_{t}"), F.lit(False)), F.lit(t)).otherwise(inferred)
     return joined.select(
         "column_name",
@@ -71,6 +79,27 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_types(lines: DataFrame, store: TableStore, name: str = "landing_schema") -> dict[str, DataType]:
+    """The column types of landed files, kept in table ``name`` of ``store``.
+
+    The first run infers them from ``lines``; later runs take them up again,
+    so types never change under a reader. Of names that differ in case alone,
+    the one in most files is a column."""
+    if not store.exists(name):
+        store.write(name, inferred_schema(lines), ["column_name"], bounded=True)
+    types: dict[str, DataType] = {}
+    for r in store.read(name).orderBy(F.desc("files_count"), "column_name").collect():
+        if r["column_name"].lower() not in map(str.lower, types):
+            types[r["column_name"]] = INFERRED_TYPES[r["inferred_type"]]
+    return types
+
+
+def typed_rows(lines: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """Data lines with a column for each of ``types``. Values that don't fit
+    their type, and those of other columns, go to ``_rescued_data``."""
+    return parse_csv_rows(data_lines(with_headers(lines)), keep=["file_name", "line_no"], types=types).drop("_rescued_map")
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Header layout, line counts, malformed lines and repeated content per file.
 
@@ -159,3 +188,9 @@ def landing_malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_rescued_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rescued values per landed file and column."""
     return rescued_values(_lines(spark, base_dir))
+
+
+def typed_landing_rows(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Landed rows with the column types that were inferred at the first run."""
+    lines = _lines(spark, base_dir)
+    return typed_rows(lines, stored_types(lines, store or TableStore(spark, new_work_dir(spark, "landing_schema"))))

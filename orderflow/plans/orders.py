@@ -18,6 +18,8 @@ holding the input tables.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ from orderflow.operators.sales import (
 from orderflow.operators.standardize import standardize
 from orderflow.operators.validate import REJECTION_REASONS, quarantine, valid_rows, with_rejection_reason
 from orderflow.session import new_work_dir, use_utc
-from orderflow.sources.store import TableStore
-from orderflow.sources.tables import read_order_events, read_stored_state
+from orderflow.sources.batches import batch_folders, read_batches, rows_not_in, write_batch
+from orderflow.sources.store import TableStore, list_committed_dirs
+from orderflow.sources.tables import CHANGE_SCHEMA, read_order_events, read_stored_state
 
 # Rules declared on the deduplicated table (warn only).
 FINAL_EXPECTATIONS = {
@@ -202,15 +205,23 @@ class OrderTablesJob:
     def history(self, changes: DataFrame) -> DataFrame:
         return self._publish("order_line_history", state_history(changes))
 
-    def daily_sales(self, latest: DataFrame, input_counts: dict[str, int] | None = None) -> DataFrame:
+    def daily_sales(self, latest: DataFrame, input_counts: dict[str, int] | None = None, days: list[date] | None = None) -> DataFrame:
         """Check the input rules (counted now unless given), stop before
         writing on a failed ``fail`` rule, then store sales and count the
-        output rule while writing."""
+        output rule while writing.
+
+        With ``days``, only these are computed; all others are taken over from
+        the published version."""
         input_rules = sales_input_rules()
         if input_counts is None:
             input_counts = self._log("daily_sales", input_rules, count_violations(latest, input_rules))
         check_fail_rules("daily_sales", input_counts, input_rules)
-        return self._publish("daily_sales", build_daily_sales(latest), "daily_sales", sales_output_rules())
+        if days is None:
+            sales = build_daily_sales(latest)
+        else:
+            touched = F.col("order_date").isin(days)
+            sales = self.store.read("daily_sales").filter(~touched).unionByName(build_daily_sales(latest.filter(touched)))
+        return self._publish("daily_sales", sales, "daily_sales", sales_output_rules())
 
     def schema_audit(self, raw: DataFrame, clean: DataFrame) -> DataFrame:
         return self._publish("schema_audit", audit_schema(raw, clean))
@@ -281,9 +292,25 @@ def final_orders(spark: SparkSession, base_dir: str, store: TableStore | None =
     return _job(spark, store).final(standardize(_raw(spark, base_dir)))
 
 
-def order_change_log(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Store and return the change log of valid events."""
-    return _job(spark, store).changes(standardize(_raw(spark, base_dir)))
+def append_changes(changes: DataFrame, tables_dir: str) -> DataFrame:
+    """Add the change rows that the log under ``tables_dir`` lacks as a part of
+    its own, clustered like the others, and return the whole log.
+
+    Copies count: afterwards the log holds each row at least as often as
+    ``changes`` does. So a repeated increment adds nothing. Streams and the recovery of
+    quarantined events add to the same log."""
+    spark, name, job, rules = changes.sparkSession, "order_change_log", "append", change_log_rules()
+    root = f"{tables_dir}/{name}"
+    stored = read_batches(spark, root, CHANGE_SCHEMA)
+    new = rows_not_in(changes, stored) if list_committed_dirs(spark, root) else changes
+    added = write_batch(new, root, len(batch_folders(spark, root, job)), CLUSTER_BY[name], job)
+    log_counts(name, count_violations(added, rules), rules)
+    return read_batches(spark, root, CHANGE_SCHEMA)
+
+
+def order_change_log(spark: SparkSession, base_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Bring the stored change log up to date with all valid events and return it."""
+    return append_changes(build_changes(standardize(_raw(spark, base_dir))), tables_dir or new_work_dir(spark, "order_tables"))
 
 
 def latest_order_state(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -326,6 +353,7 @@ def expectation_log(spark: SparkSession, base_dir: str) -> DataFrame:
 __all__ = [
     "ExpectationFailed",
     "OrderTablesJob",
+    "append_changes",
     "build_changes",
     "build_daily_sales",
     "build_final",

@@ -9,10 +9,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.apply_changes import latest_state
+from orderflow.operators.apply_changes import KEY, latest_state, merge_into_state
 from orderflow.operators.change_feed import snapshot_diff
 from orderflow.operators.expectations import (
     Expectation,
@@ -26,7 +28,7 @@ from orderflow.operators.expectations import (
 )
 from orderflow.operators.sales import SALES_KEY, daily_sales
 from orderflow.operators.standardize import standardize
-from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes, merge_changes_into_state
+from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.store import TableStore
 from orderflow.sources.tables import read_order_events, read_stored_state
@@ -146,14 +148,33 @@ def latest_state_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot_diff(state(_before_cutoff(raw)), state(raw), ["order_line_key"])
 
 
+def touched_days(job: OrderTablesJob, changes: DataFrame) -> list[date]:
+    """The order dates on which ``changes`` can alter sales: those of the
+    changes and those under which the stored state has their lines now.
+
+    The dates are stored before the state changes. Dates of a run that then
+    failed to publish its sales are still open, and are returned too."""
+    store, name = job.store, "sales_days_to_refresh"
+    moved = store.read("latest_order_state").join(changes.select(KEY), KEY, "left_semi")
+    days = changes.select("order_date").unionByName(moved.select("order_date")).filter("order_date is not null")
+    if store.exists(name) and store.versions(name)[-1] > store.versions("daily_sales")[-1]:
+        days = days.unionByName(store.read(name))
+    store.write(name, days.distinct(), ["order_date"], bounded=True)
+    return [r[0] for r in store.read(name).collect()]
+
+
 def refresh_sales(job: OrderTablesJob, changes: DataFrame) -> DataFrame:
     """Merge new changes into the stored latest state, publish daily sales from
     it as a new version and return the row changes from the version before.
 
-    Merging the same changes again alters nothing and gives no rows. If the
-    merged state fails a ``fail`` rule of daily sales, the published sales stay."""
-    job.daily_sales(merge_changes_into_state(job.store, "latest_order_state", changes))
-    return snapshot_diff(job.store.read("daily_sales", back=1), job.store.read("daily_sales"), SALES_KEY)
+    Only the days that the changes touch are computed and compared. Merging
+    the same changes again alters nothing and gives no rows. If the merged
+    state fails a ``fail`` rule of daily sales, the published sales stay."""
+    days = touched_days(job, changes)
+    latest = job.live_rows(merge_into_state(job.store.read("latest_order_state"), changes))
+    job.daily_sales(latest, job.last_counts, days)
+    before, after = (job.store.read("daily_sales", back).filter(F.col("order_date").isin(days)) for back in (1, 0))
+    return snapshot_diff(before, after, SALES_KEY)
 
 
 def incremental_sales_refresh(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:

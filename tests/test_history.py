@@ -1,5 +1,6 @@
 """Versions of order lines, the incremental sales refresh and reconciliation."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import canonical, raw_df, raw_row, ts
@@ -8,8 +9,9 @@ from orderflow.operators.change_feed import apply_feed
 from orderflow.operators.sales import SALES_KEY, daily_sales
 from orderflow.operators.standardize import standardize
 from orderflow.plans.diagnostics import layer_reconciliation
-from orderflow.plans.orders import build_changes
-from orderflow.plans.publishing import STATE_STORED_AT, incremental_sales_refresh
+from orderflow.operators.expectations import ExpectationFailed
+from orderflow.plans.orders import OrderTablesJob, append_changes, build_changes
+from orderflow.plans.publishing import STATE_STORED_AT, incremental_sales_refresh, refresh_sales
 from orderflow.sources.store import TableStore
 from orderflow.sources.tables import CHANGE_COLUMNS, read_order_events, read_stored_state
 
@@ -58,3 +60,52 @@ def test_tables_reconcile(spark, small):
     changes = build_changes(standardize(raw))
     assert rows["latest_within_upserts"].left_value == latest_state(changes).count()
     assert rows["latest_within_upserts"].right_value == changes.filter("cdc_operation = 'UPSERT'").count()
+
+
+def test_versions_carry_values_over_many_days(spark):
+    days = [raw_row(ingest_ts=ts(f"2026-05-{10 + n} {hour:02}:00:00"), Country="Serbia" if n + hour == 0 else None, Quantity=100 * n + hour + 1) for n in range(5) for hour in (0, 7, 23)]
+    rows = state_history(build_changes(standardize(raw_df(spark, *days, *days)))).orderBy("cdc_sequence_ts").collect()
+    assert [r.quantity for r in rows] == [100 * n + hour + 1 for n in range(5) for hour in (0, 7, 23)]
+    assert all(r.country == "Serbia" for r in rows)
+    assert [r.valid_to_ts for r in rows] == [r.cdc_sequence_ts for r in rows[1:]] + [None]
+    assert [r.is_current for r in rows] == [False] * 14 + [True]
+
+
+def test_sales_of_untouched_days_are_taken_over(spark, tmp_path):
+    def line(day, **fields):
+        return raw_row(InvoiceDate=f"5/{day}/2026 0:00", **fields)
+
+    def changes(*rows):
+        return build_changes(standardize(raw_df(spark, *rows)))
+
+    store = TableStore(spark, str(tmp_path))
+    job = OrderTablesJob(spark, store)
+    state = latest_state(changes(line(1, StockCode="A"), line(2, StockCode="B"), line(3, StockCode="C")))
+    store.write("latest_order_state", state)
+    job.daily_sales(store.read("latest_order_state"))
+    later = {"ingest_ts": ts("2026-06-01 00:00:00")}
+    # B moves from the second day to the fourth.
+    feed = refresh_sales(job, changes(line(4, StockCode="B", **later))).collect()
+    assert sorted((r.change_type, r.order_date.day) for r in feed) == [("delete", 2), ("insert", 4)]
+    assert canonical(store.read("daily_sales")) == canonical(daily_sales(store.read("latest_order_state")))
+
+    # A failed refresh leaves its days open, and the next one brings them up to date.
+    undated = changes(line(3, StockCode="D", **later)).withColumn("order_date", F.lit(None).cast("date"))
+    with pytest.raises(ExpectationFailed):
+        refresh_sales(job, undated.unionByName(changes(line(1, StockCode="E", **later))))
+    last = {"ingest_ts": ts("2026-06-02 00:00:00")}
+    feed = refresh_sales(job, changes(line(3, StockCode="D", order_status="cancelled", **last))).collect()
+    assert {(r.change_type, r.order_date.day) for r in feed} == {("update_preimage", 1), ("update_postimage", 1)}
+    assert canonical(store.read("daily_sales")) == canonical(daily_sales(store.read("latest_order_state")))
+
+
+def test_the_change_log_grows_by_what_it_lacks(spark, tmp_path):
+    one, two, three = (raw_row(StockCode=code) for code in "ABC")
+
+    def log(*rows):
+        return canonical(append_changes(build_changes(standardize(raw_df(spark, *rows))), str(tmp_path)))
+
+    first = log(one, one, two)
+    assert len(first) == 3
+    assert log(one, one, two) == first
+    assert log(two, three) == canonical(build_changes(standardize(raw_df(spark, one, one, two, three))))

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from orderflow.operators.csv_lines import parse_csv_rows
-from orderflow.plans.landing import file_report, inferred_schema, malformed_lines, rescued_values
+from orderflow.plans.landing import file_report, inferred_schema, malformed_lines, rescued_values, stored_types, typed_rows
 from orderflow.sources.landing import data_lines, ingest_landing, landed_rows, parse_landed, read_ingested, read_landing_text, with_headers
+from orderflow.sources.store import TableStore
 from orderflow.sources.tables import LANDED_COLUMNS, LANDING_LINES_SCHEMA, read_landing_lines
 
 HEADER = ",".join(LANDED_COLUMNS)
@@ -209,3 +210,16 @@ def test_repeated_micro_batch_adds_nothing(spark, tmp_path):
         for name in ("0", ".0.crc"):
             (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
     assert read_ingested(spark, f"{tmp_path}/raw").count() == 1
+
+
+def test_inferred_types_are_kept_by_later_runs(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = lines_df(spark, {"a.csv": ("2026-05-13 10:00:00", ["id,unit.price,note,ID", "1,2.5,x,", "2,3,,y"])})
+    types = stored_types(first, store)
+    assert {name: t.simpleString() for name, t in types.items()} == {"ID": "string", "unit.price": "double", "note": "string"}
+    later = lines_df(spark, {"b.csv": ("2026-05-14 10:00:00", ["note,ID,unit.price,colour", "z,7,cheap,red", "1,8,4,"])})
+    assert stored_types(later, store) == types
+    rows = [tuple(r) for r in typed_rows(later, types).orderBy("line_no").select("ID", "`unit.price`", "note", "_rescued_data").collect()]
+    assert rows == [("7", None, "z", '{"unit.price":"cheap","colour":"red"}'), ("8", 4.0, "1", None)]
+    texts = {name: types["note"] for name in types}
+    assert typed_rows(later, texts).select("`unit.price`").collect()[0][0] == "cheap"
