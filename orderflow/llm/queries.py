@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import language_id, mixing, packing, quality_rules, sharding, simhash, subword_lm, syncmers, token_codes, toxicity, vector_codes, warc
+from orderflow.llm import language_id, mixing, packing, quality_rules, sharding, simhash, subword_lm, token_codes, toxicity, vector_codes, warc
 from orderflow.llm.shared import stored
 from orderflow.session import new_work_dir
 from orderflow.sources.tables import read_table
@@ -78,19 +78,25 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame:
-    """Deal all documents into shards of nearly equal bytes."""
+    """Write all documents to shards of nearly equal bytes and describe the
+    rows read back from them."""
+    documents, path = read_table(spark, sf_dir, "documents").select("doc_id", "text"), new_work_dir(spark, "shards")
+    sharding.write_shards(documents, path, shards)
     text = F.coalesce("text", F.lit(""))
-    keyed = stored(
-        read_table(spark, sf_dir, "documents").select(
+    rows = spark.read.schema(f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text string, shard int").parquet(path)
+    described = stored(
+        rows.select(
             "doc_id",
-            (F.octet_length(text) + 8).cast("long").alias("size"),
+            sharding.row_bytes(text).alias("size"),
             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+            "shard",
             sharding.order_key(F.col("text"), F.col("doc_id")).alias("key"),
         ),
-        "shard-keys",
+        "shard-rows",
+    )
+    return sharding.with_slots(described).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
-    dealt = sharding.assign_shards(keyed, sharding.find_boundaries(keyed, shards))
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,12 +110,6 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint all documents and test them against edited texts."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return syncmers.compare_with_next(read_table(spark, sf_dir, "documents"), parts)
-
-
 def vector_code_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all vectors in 16 bytes each and sum the errors per label."""
     compressed = vector_codes.compress(read_table(spark, sf_dir, "embeddings"), keep=["label"])

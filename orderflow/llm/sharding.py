@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.shared import with_start
+from orderflow.llm.shared import stored, with_start
 
 # Hexadecimal digits of each half of the key, and those that a pass refines.
 HALF = 15
 STEP = 3
+FILE_BYTES = 128 << 20
 
 
 def order_key(text: Column, doc_id: Column) -> Column:
@@ -68,34 +69,50 @@ def find_boundaries(keyed: DataFrame, shards: int, tolerance: float = 0.02) -> l
     return [found[n] for n in sorted(found)]
 
 
-def assign_shards(keyed: DataFrame, boundaries: list[str]) -> DataFrame:
-    """Add ``shard`` and ``slot``, the row's gapless place in its shard.
+def shard_of(boundaries: list[str]) -> Column:
+    """The shard of a row's ``key``."""
+    first_keys = F.array(*[F.lit(b) for b in boundaries]).cast("array<string>")
+    return F.size(F.filter(first_keys, lambda b: b <= F.col("key")))
+
+
+def with_slots(sharded: DataFrame) -> DataFrame:
+    """Add ``slot``, the gapless place of a row (shard, key) in its shard.
 
     Other columns are kept. Slots follow the leading digits of both halves of
     the key, so that a large group of equal texts is ranked in parts."""
-    first_keys = F.array(*[F.lit(b) for b in boundaries]).cast("array<string>")
-    shard = F.size(F.filter(first_keys, lambda b: b <= F.col("key")))
     bucket = F.concat(F.substring("key", 1, STEP), F.substring("key", HALF + 1, 2))
-    dealt = keyed.withColumn("shard", shard).withColumn("bucket", bucket).withColumn("one", F.lit(1).cast("long"))
+    dealt = sharded.withColumn("bucket", bucket).withColumn("one", F.lit(1).cast("long"))
     return with_start(dealt, "one", ["shard"], "bucket", ["key"]).withColumnRenamed("start", "slot").drop("bucket", "one")
 
 
-def write_shards(documents: DataFrame, path: str, shards: int, tolerance: float = 0.02, files_per_shard: int = 1) -> None:
+def assign_shards(keyed: DataFrame, boundaries: list[str]) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows with a ``key``."""
+    return with_slots(keyed.withColumn("shard", shard_of(boundaries)))
+
+
+def row_bytes(text: Column) -> Column:
+    """What a document counts for: its UTF-8 bytes and eight for its id."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
+
+
+def write_shards(documents: DataFrame, path: str, shards: int, tolerance: float = 0.02, files_per_shard: int | None = None) -> None:
     """Write ``documents`` (doc_id, text and others but ``shard``) as one
     folder per shard.
 
-    One exchange brings each shard's rows to ``files_per_shard`` sorted files."""
-    keyed = documents.select(
-        F.struct("*").alias("document"),
-        order_key(F.col("text"), F.col("doc_id")).alias("key"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-    )
-    boundaries = find_boundaries(keyed.select("key", "size"), shards, tolerance)
-    first_keys = F.array(*[F.lit(b) for b in boundaries]).cast("array<string>")
-    part = F.pmod(F.xxhash64("key"), F.lit(files_per_shard))
+    Boundaries are found on keys and sizes alone. Then one exchange brings the
+    rows of each file to one task, which sorts them. A shard has
+    ``files_per_shard`` files, by default one for each 128 MB."""
+    key, size = order_key(F.col("text"), F.col("doc_id")).alias("key"), row_bytes(F.col("text")).alias("size")
+    slim = stored(documents.select(key, size), "shard-keys")
+    first_keys = find_boundaries(slim, shards, tolerance)
+    if files_per_shard is None:
+        total = slim.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+        files_per_shard = max(1, -(-total // (shards * FILE_BYTES)))
+    file = F.col("shard") * files_per_shard + F.pmod(F.xxhash64("key"), F.lit(files_per_shard))
     (
-        keyed.withColumn("shard", F.size(F.filter(first_keys, lambda b: b <= F.col("key"))))
-        .repartition(shards * files_per_shard, "shard", part)
+        documents.select(F.struct("*").alias("document"), key)
+        .withColumn("shard", shard_of(first_keys))
+        .repartitionById(shards * files_per_shard, file.cast("int"))
         .sortWithinPartitions("shard", "key")
         .select("document.*", "shard")
         .write.partitionBy("shard")

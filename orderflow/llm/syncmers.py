@@ -1,29 +1,30 @@
 """Document fingerprints from closed syncmers.
 
-A run of 15 characters is an anchor if the smallest of its 8 inner runs of 8
+A run of 39 characters is an anchor if the smallest of its 32 inner runs of 8
 characters (by hash) is the first or the last one. This depends on nothing
 outside the run, so an edit disturbs only the anchors that it touches. A
 fingerprint holds all anchors of the whole text and where they stand, so it
-grows with the text; two texts are alike as far as they share stretches of
-anchors at equal distances.
+grows with the text, to about two fifths of its length; two texts are alike as
+far as they share stretches of anchors at equal distances.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+import base64
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 INNER = 8
-RUN = 15
+SPAN = 32
+RUN = INNER + SPAN - 1
 # Characters of fingerprints that are handed on together.
 BATCH_CHARACTERS = 1 << 23
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-# Two anchors that follow each other are at most INNER places apart.
+# Two anchors that follow each other are at most SPAN places apart.
 ENTRY = np.dtype([("hash", ">u4"), ("step", "u1")])
 
 
@@ -53,21 +54,24 @@ def anchors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs = _runs_of_eight(codes)
     order = _mix(runs)
     least = order
-    for step in (1, 2, 4):
+    for step in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-step], least[step:])
     last = len(least)
-    places = np.flatnonzero((order[:last] == least) | (order[INNER - 1 :] == least))
-    return _mix(runs[places] * _ODD + runs[places + INNER - 1]), places
+    places = np.flatnonzero((order[:last] == least) | (order[SPAN - 1 :] == least))
+    hashes = np.zeros(len(places), np.uint64)
+    for inner in (*range(0, SPAN, INNER), SPAN - 1):
+        hashes = _mix(hashes * _ODD + runs[places + inner])
+    return hashes, places
 
 
 def fingerprint(text: str) -> str:
-    """All anchors of the text in the order of their places: 8 hexadecimal
-    digits of hash and 2 of the distance from the anchor before, or from the
+    """All anchors of the text in the order of their places, as Base64: four
+    bytes of hash and one of the distance from the anchor before, or from the
     text's beginning."""
     hashes, places = anchors(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
     entries = np.empty(len(hashes), ENTRY)
     entries["hash"], entries["step"] = hashes >> np.uint64(32), np.diff(places, prepend=0)
-    return entries.tobytes().hex()
+    return base64.b64encode(entries.tobytes()).decode()
 
 
 def _links(entries: np.ndarray) -> np.ndarray:
@@ -86,7 +90,7 @@ def likeness(one: str, other: str) -> float:
     the anchors themselves are compared."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(x), ENTRY) for x in (one, other))
+    a, b = (np.frombuffer(base64.b64decode(x), ENTRY) for x in (one, other))
     if not len(a) or not len(b):
         return 0.0
     a, b = (np.sort(a["hash"]), np.sort(b["hash"])) if min(len(a), len(b)) == 1 else (_links(a), _links(b))
@@ -96,82 +100,35 @@ def likeness(one: str, other: str) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
-def with_next(documents: DataFrame, parts: int) -> DataFrame:
-    """Rows (doc_id, text) dealt to ``parts`` ranges of ids, so that each range
-    also holds the first row after it, marked ``guest``.
+def compare_texts(rows: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Fingerprint the ``text`` of every row and compare it with the texts in
+    the columns ``others``, such as revisions of it.
 
-    Sorted by part, guest, doc_id and text, every row is followed by the next
-    document of the table; the last range's guest is the first document. Texts
-    are shuffled once. Rows without an id come first."""
-    ids = documents.agg(
-        F.min("doc_id"), F.percentile_approx("doc_id", [n / parts for n in range(1, parts)] or [0.5], 10 * parts)
-    ).first()
-    lowest, inner = ids[0] or 0, sorted(set(ids[1] or []) if parts > 1 else [])
-    first_id = F.coalesce("doc_id", F.lit(lowest - 1))
-    has_null = documents.filter("doc_id is null").limit(1).count()
-    lowest -= has_null
-    firsts = np.array([lowest, *[i for i in inner if i > lowest]], np.int64)
+    The text columns give way to ``fingerprint`` and, for each other text, a
+    ``<name>_fingerprint`` and the likeness ``near_<name>``; all remaining
+    columns are kept as they are. NULL texts are empty; two empty texts are
+    alike. Equal rows stay apart."""
+    texts = ["text", *others]
+    kept = [c for c in rows.columns if c not in texts]
+    found = ["fingerprint", *[f"{c}_fingerprint" for c in others], *[f"near_{c}" for c in others]]
 
-    def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            ids = batch.to_numpy(np.int64)
-            part = np.searchsorted(firsts, ids, side="right") - 1
-            starts = firsts[part] == ids
-            before = (part - 1) % len(firsts)
-            yield pd.Series([[p, b] if s else [p] for p, b, s in zip(part.tolist(), before.tolist(), starts.tolist())])
-
-    place = F.pandas_udf(place, "array<int>")
-    return (
-        documents.select("doc_id", "text", place(first_id.cast("long")).alias("places"))
-        .select("doc_id", "text", F.posexplode("places").alias("guest", "part"))
-        .repartition(parts, "part")
-        .sortWithinPartitions("part", "guest", "doc_id", "text")
-    )
-
-
-def compare_with_next(documents: DataFrame, parts: int) -> DataFrame:
-    """Fingerprint every text, and the text with its last quarter replaced by
-    the beginning of the next document (ascending doc_id, the first after the
-    last), and compare it with both that text and the next document.
-
-    NULL texts are empty; two empty texts are alike. Equal rows follow each
-    other like any others."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = None
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[str, str] = {}
         for batch in batches:
-            rows, held = [], 0
-            for doc_id, text, guest, part in zip(*(batch[c].array for c in ("doc_id", "text", "guest", "part"))):
-                text = "" if text is None or text is pd.NA else text
-                own = fingerprint(text)
-                if waiting and waiting[3] == part:
-                    last_id, last_text, last_print, _ = waiting
-                    cut = len(last_text) // 4
-                    edited = last_text[: len(last_text) - cut] + text[:cut]
-                    edited_print = fingerprint(edited)
-                    rows.append(
-                        (
-                            last_id,
-                            len(last_text),
-                            hashlib.sha256(edited.encode()).hexdigest(),
-                            last_print,
-                            edited_print,
-                            likeness(last_print, edited_print),
-                            likeness(last_print, own),
-                        )
-                    )
-                    held += len(last_print) + len(edited_print)
-                    if held >= BATCH_CHARACTERS:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows, held = [], 0
-                waiting = None if guest else (doc_id, text, own, part)
-            yield pd.DataFrame(rows, columns=columns)
-
-    columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    # Ids are text on their way through pandas, which would round large ones.
-    rows = with_next(documents, parts).withColumn("doc_id", F.col("doc_id").cast("string"))
-    compared = rows.mapInPandas(
-        compare,
-        "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
-    )
-    return compared.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+            begin, held, results = 0, 0, []
+            for n in range(batch.num_rows):
+                given = [batch[c][n].as_py() or "" for c in texts]
+                # Neighbouring rows often share a text.
+                last = {text: last.get(text) or fingerprint(text) for text in given}
+                prints = [last[text] for text in given]
+                results.append((*prints, *[likeness(prints[0], other) for other in prints[1:]]))
+                held += sum(map(len, prints))
+                if held >= BATCH_CHARACTERS or n == batch.num_rows - 1:
+                    part = batch.slice(begin, n + 1 - begin)
+                    yield pa.record_batch([*[part[c] for c in kept], *map(pa.array, zip(*results))], [*kept, *found])
+                    begin, held, results = n + 1, 0, []
+
+    schema = StructType([rows.schema[c] for c in kept])
+    for name in found:
+        schema = schema.add(name, "double" if name.startswith("near_") else "string")
+    return rows.mapInArrow(compare, schema)

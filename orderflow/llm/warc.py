@@ -18,6 +18,8 @@ from orderflow.llm.shared import stored, with_start
 
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
+# The profile of records that stand for an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def with_originals(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -58,7 +60,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">")), F.lit("")),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
         F.lit("\r\nWARC-Date: "),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.when(revisit, f"\r\nWARC-Profile: {SAME_PAYLOAD}").otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         F.col("payload_digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),

@@ -1,10 +1,12 @@
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import mixing, sharding
+from orderflow.llm import mixing, queries, sharding
 from orderflow.session import new_work_dir
+from orderflow.sources.tables import read_table
 
 
 def test_mix_meets_capped_targets(odd_documents, odd_rows):
@@ -77,3 +79,20 @@ def test_written_shards_hold_every_row(spark, odd_documents, no_documents):
     assert back.count() == odd_documents.count()
     rows = keyed(no_documents)
     assert sharding.assign_shards(rows, sharding.find_boundaries(rows, 4)).count() == 0
+
+
+def test_published_shards_hold_all_documents(spark, small):
+    rows = queries.document_shards(spark, small, shards=5).collect()
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in read_table(spark, small, "documents").collect()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in rows} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in texts.items()}
+    slots, sizes, shards_of = defaultdict(list), Counter(), defaultdict(set)
+    for r in rows:
+        slots[r["shard"]].append(r["slot"])
+        sizes[r["shard"]] += r["size"]
+        shards_of[texts[r["doc_id"]]].add(r["shard"])
+    assert len(rows) == len(texts) and sorted(slots) == list(range(5))
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # Each of a shard's two boundaries is off by 2% or by half of a document.
+    mean, largest = sum(sizes.values()) / 5, max(r["size"] for r in rows)
+    assert all(abs(size - mean) <= max(2 * 0.02 * mean, largest) for size in sizes.values())
+    assert sum(len(s) > 1 for s in shards_of.values()) <= 4

@@ -104,6 +104,6 @@ def test_large_ids_survive_beside_a_missing_one(spark):
     results = [
         packing.pack(packing.token_pieces(documents, path("byte_bpe_50k.json"))),
         token_codes.document_digests(token_codes.read_token_files(spark, files)),
-        syncmers.compare_with_next(documents, 1),
+        syncmers.compare_texts(documents, []),
     ]
     assert all({r["doc_id"] for r in found.collect()} == {2**53 + 1, None, 2**62 + 1} for found in results)

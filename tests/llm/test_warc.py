@@ -1,4 +1,6 @@
 import hashlib
+import re
+from datetime import datetime, timedelta, timezone
 
 from orderflow.llm import warc
 from orderflow.session import new_work_dir
@@ -48,3 +50,18 @@ def test_every_payload_comes_back(spark):
 
 def test_no_pages(spark):
     assert round_trip(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_dates_are_in_utc_and_revisits_name_their_profile(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    path = new_work_dir(spark, "warc")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(warc.with_originals(spark.createDataFrame(PAGES[:3], "page_id long, url string, html string")), path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "\n".join(r[0] for r in spark.read.text(path).collect())
+    dates = [datetime.strptime(d, "%Y-%m-%dT%H:%M:%SZ") for d in re.findall(r"WARC-Date: (\S+)", text)]
+    assert len(dates) == 3
+    assert all(abs(datetime.now(timezone.utc).replace(tzinfo=None) - d) < timedelta(minutes=10) for d in dates)
+    assert text.count("WARC-Type: revisit") == text.count("WARC-Profile: " + warc.SAME_PAYLOAD) == 1
