@@ -5,15 +5,20 @@ gaps of the sequences stand in one order of falling length. A sweep over this
 order pairs every document with the smallest free gap that holds it, all
 pairs at once; the gaps shrink, and the next round places what is left. Rows
 of equal length are told apart by rank, so no gap is given twice.
+
+Short documents come last, to fill what the others leave. Those of one length
+travel in bundles, which count as one document; when no gap holds a bundle any
+more, it is halved. So a sequence is full after a few rounds, however many
+documents it takes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.shared import stored, with_start
@@ -52,6 +57,40 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
     return cut_texts.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType))
 
 
+def as_open_rows(ranked: DataFrame, bundle: int) -> DataFrame:
+    """Rows (length, rank) as open rows for :func:`match_round`: one for every
+    bundle of equal lengths, which has ``bundle`` tokens at most or is a single
+    document."""
+    fit = F.greatest(F.lit(1), F.floor(F.lit(bundle) / F.col("length")))
+    bundles = ranked.groupBy("length", F.floor(F.col("rank") / fit)).agg(F.min("rank").alias("number"), F.count("*").alias("count"))
+    return bundles.select(
+        F.lit(False).alias("is_gap"), (F.col("length") * F.col("count")).alias("size"), F.struct("number", "length", "count").alias("id")
+    )
+
+
+def new_gaps(spark: SparkSession, opened: int, tokens: int, capacity: int) -> DataFrame:
+    """Open rows for enough empty sequences to hold ``tokens``."""
+    none = F.lit(0).cast("long")
+    return spark.range(opened, opened - (-tokens // capacity)).select(
+        F.lit(True).alias("is_gap"),
+        F.lit(capacity).cast("long").alias("size"),
+        F.struct(F.col("id").alias("number"), none.alias("length"), none.alias("count")).alias("id"),
+    )
+
+
+def halved(rows: DataFrame) -> DataFrame:
+    """Open rows with every bundle cut in two."""
+    number, length, count = (F.col("id").getField(c) for c in ("number", "length", "count"))
+    first = F.ceil(count / 2)
+
+    def part(start: Column, n: Column) -> Column:
+        return F.struct(start.alias("number"), length.alias("length"), n.alias("count"))
+
+    parts = F.when(~F.col("is_gap") & (count > 1), F.array(part(number, first), part(number + first, count - first))).otherwise(F.array("id"))
+    split = rows.select("is_gap", "size", F.explode(parts).alias("id"))
+    return split.withColumn("size", F.when(F.col("is_gap"), F.col("size")).otherwise(length * count))
+
+
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to
     ``capacity``, filling few sequences without gaps between their rows.
@@ -64,35 +103,52 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     full = pieces.filter(F.col("length") >= capacity).select(
         "piece_id", (-1 - F.col("piece_id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    open_rows = pieces.filter(F.col("length") < capacity).select(
-        F.lit(False).alias("is_gap"), F.col("length").alias("size"), F.col("piece_id").alias("id")
-    )
+    short = pieces.filter(F.col("length") < capacity).select("piece_id", F.col("length").cast("long").alias("length"))
+    ranked = stored(with_rank(short, ["length"], "piece_id").withColumnRenamed("start", "rank"), "pack-ranks")
+    is_short = F.col("length") <= capacity // 16
+    long_count, short_count, tokens = ranked.agg(F.count_if(~is_short), F.count_if(is_short), F.coalesce(F.sum("length"), F.lit(0))).first()
     spark, rounds = pieces.sparkSession, new_work_dir(pieces.sparkSession, "pack-rounds")
-    waiting, tokens = open_rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    opened, matched, count = 0, 0, 0
+    open_rows, opened, count = new_gaps(spark, 0, tokens, capacity), -(-tokens // capacity), 0
     is_placed = "not is_gap and other_id is not null"
-    while waiting:
-        if not matched:
-            new = -(-tokens // capacity)
-            gaps = spark.range(opened, opened + new).select(F.lit(True).alias("is_gap"), F.lit(capacity).cast("long").alias("size"), "id")
-            open_rows, opened = open_rows.unionByName(gaps), opened + new
-        path, count = f"{rounds}/round={count}", count + 1
-        found = match_round(open_rows)
-        found.write.parquet(path)
-        round_rows = spark.read.schema(found.schema).parquet(path)
-        waits = F.expr("not is_gap and other_id is null")
-        matched, waiting, tokens = round_rows.agg(F.count_if(F.expr(is_placed)), F.count_if(waits), F.sum(F.when(waits, F.col("size")))).first()
-        left = F.when(F.col("is_gap"), F.col("size") - F.coalesce("other_size", F.lit(0))).otherwise(F.col("size"))
-        open_rows = round_rows.filter("is_gap or other_id is null").select("is_gap", left.alias("size"), "id").filter("size > 0")
+    for rows, waiting in ((ranked.filter(~is_short), long_count), (ranked.filter(is_short), short_count)):
+        open_rows, matched, bundles = open_rows.unionByName(as_open_rows(rows, capacity // 8)), True, 0
+        while waiting:
+            if not matched and bundles:
+                open_rows = halved(open_rows)
+            elif not matched:
+                open_rows, opened = open_rows.unionByName(new_gaps(spark, opened, tokens, capacity)), opened - (-tokens // capacity)
+            path, count = f"{rounds}/round={count}", count + 1
+            found = match_round(open_rows)
+            found.write.parquet(path)
+            round_rows = spark.read.schema(found.schema).parquet(path)
+            waits = F.expr("not is_gap and other_id is null")
+            matched, waiting, bundles, tokens = round_rows.agg(
+                F.count_if(F.expr(is_placed)), F.count_if(waits), F.count_if(waits & (F.col("id.count") > 1)), F.sum(F.when(waits, F.col("size")))
+            ).first()
+            left = F.when(F.col("is_gap"), F.col("size") - F.coalesce("other_size", F.lit(0))).otherwise(F.col("size"))
+            open_rows = round_rows.filter("is_gap or other_id is null").select("is_gap", left.alias("size"), "id").filter("size > 0")
     placed = full
     if count:
         # One scan over all rounds, however many there were.
         pairs = spark.read.schema(found.schema).parquet(rounds).filter(is_placed)
-        offset = (capacity - F.col("other_size")).alias("offset")
-        placed = full.unionByName(pairs.select(F.col("id").alias("piece_id"), F.col("other_id").alias("sequence_id"), offset))
+        members = pairs.select("id", "other_id", "other_size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("id.count") - 1)).alias("member"))
+        places = members.select(
+            F.col("id.length").alias("length"),
+            (F.col("id.number") + F.col("member")).alias("rank"),
+            F.col("other_id.number").alias("sequence_id"),
+            (capacity - F.col("other_size") + F.col("member") * F.col("id.length")).alias("offset"),
+        )
+        placed = full.unionByName(ranked.join(places, ["length", "rank"]).select("piece_id", "sequence_id", "offset"))
     return pieces.join(placed, "piece_id").drop("piece_id")
 
 
+def with_rank(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add ``start``, the number of rows before each one in its group, by a
+    hash of ``order``. A large group is ranked in parts."""
+    counted = rows.withColumn("one", F.lit(1)).withColumn("bucket", F.pmod(F.xxhash64(order), F.lit(RANK_BUCKETS)))
+    return with_start(counted, "one", group, "bucket", [order]).drop("one", "bucket")
+
+
 def match_round(rows: DataFrame) -> DataFrame:
     """Pair documents with gaps: rows (is_gap, size, id) gain ``other_id`` and
     ``other_size``, NULL where a row stays alone.
@@ -102,13 +158,7 @@ def match_round(rows: DataFrame) -> DataFrame:
     it leaves, which is the smallest one still free. Levels are computed from
     the counts per size (a bounded table) and the rank within a size; a level
     is crossed at most twice per size, so its rows stay few."""
-    ranked = with_start(
-        rows.withColumn("one", F.lit(1)).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(RANK_BUCKETS))),
-        "one",
-        ["is_gap", "size"],
-        "bucket",
-        ["id"],
-    )
+    ranked = with_rank(rows, ["is_gap", "size"], "id")
     larger = Window.orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
     sizes = (
         rows.groupBy("size")

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderflow.llm import packing, syncmers, token_codes
@@ -67,6 +68,22 @@ def test_each_round_takes_the_smallest_gap_that_fits(spark):
     assert found == {9: None, 5: 7, 6: 7, 7: 10, 8: None}
 
 
+def test_many_short_rows_need_few_rounds(spark, monkeypatch):
+    rounds = []
+    match_round = packing.match_round
+    monkeypatch.setattr(packing, "match_round", lambda rows: rounds.append(1) or match_round(rows))
+    lengths = F.when(F.col("id") % 5 < 3, 1).when(F.col("id") % 5 == 3, 3).otherwise(F.col("id") % 200 + 1)
+    rows = packing.pack(spark.range(20000).select("id", lengths.alias("length")), capacity=1024).collect()
+    assert sorted(r["id"] for r in rows) == list(range(20000))
+    ends = defaultdict(int)
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]]
+        ends[r["sequence_id"]] += r["length"]
+    assert max(ends.values()) <= 1024
+    assert len(ends) <= 1.01 * sum(r["length"] for r in rows) / 1024 + 1
+    assert len(rounds) <= 40
+
+
 def test_packing_an_empty_table(no_documents):
     assert packing.pack(packing.token_pieces(no_documents, path("byte_bpe_50k.json"))).count() == 0
 
