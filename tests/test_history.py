@@ -71,6 +71,17 @@ def test_versions_carry_values_over_many_days(spark):
     assert [r.is_current for r in rows] == [False] * 14 + [True]
 
 
+def test_versions_of_keys_with_many_events_are_the_same(spark):
+    days = [raw_row(StockCode=code, ingest_ts=ts(f"2026-05-{10 + n} 00:00:00"), Country=None if n else "Serbia") for n in range(4) for code in "AAB"]
+    changes = build_changes(standardize(raw_df(spark, *days)))
+    keyless = changes.filter("stock_code = 'B'").withColumn("order_line_key", F.lit(None).cast("string"))
+    changes = changes.unionByName(keyless)
+    expected = canonical(state_history(changes))
+    assert len(expected) == 12
+    assert canonical(state_history(changes, hot_events=4)) == expected
+    assert canonical(state_history(changes, hot_events=0)) == expected
+
+
 def test_sales_of_untouched_days_are_taken_over(spark, tmp_path):
     def line(day, **fields):
         return raw_row(InvoiceDate=f"5/{day}/2026 0:00", **fields)
