@@ -26,7 +26,7 @@ from orderflow.operators.expectations import (
     log_counts,
     violation_report,
 )
-from orderflow.operators.sales import SALES_KEY, daily_sales
+from orderflow.operators.sales import SALES_INPUT_COLUMNS, SALES_KEY, daily_sales
 from orderflow.operators.standardize import standardize
 from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes
 from orderflow.session import new_work_dir, use_utc
@@ -55,7 +55,7 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sales(events: DataFrame) -> DataFrame:
-    return daily_sales(latest_state(build_changes(standardize(events))))
+    return daily_sales(latest_state(build_changes(standardize(events)), keep=SALES_INPUT_COLUMNS))
 
 
 def _before_cutoff(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from orderflow.functions.columns import has_text, money_sum
 from orderflow.operators.apply_changes import latest_state
 from orderflow.operators.changes import is_delete_status
 from orderflow.operators.sales import daily_sales as daily_sales_from_latest
-from orderflow.operators.sales import with_country
+from orderflow.operators.sales import SALES_INPUT_COLUMNS, with_country
 from orderflow.operators.standardize import standardize
 from orderflow.plans.orders import build_changes, build_final
 from orderflow.session import use_utc
@@ -37,7 +37,7 @@ def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_state(_changes(spark, base_dir))
+    return latest_state(_changes(spark, base_dir), keep=SALES_INPUT_COLUMNS)
 
 
 # Builders --------------------------------------------------------------------
@@ -488,4 +488,4 @@ def match_returns_to_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Returned products and the purchase each most likely came from."""
     use_utc(spark)
     clean = standardize(read_order_events(spark, base_dir))
-    return returns_with_purchases(build_final(clean), latest_state(build_changes(clean)))
+    return returns_with_purchases(build_final(clean), latest_state(build_changes(clean), keep=SALES_INPUT_COLUMNS))
