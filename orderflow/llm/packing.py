@@ -25,6 +25,8 @@ from orderflow.llm.shared import stored, with_start
 from orderflow.llm.tokens import worker_encoder
 from orderflow.session import new_work_dir
 
+# Documents whose token ids a task holds at once.
+DOCUMENTS_AT_ONCE = 500
 # Groups in which rows of equal length are ranked.
 RANK_BUCKETS = 1 << 9
 
@@ -40,9 +42,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024, end
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = worker_encoder(tokenizer, keeps_spaces=True)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        parts = (batch[at : at + DOCUMENTS_AT_ONCE] for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
+        for part in parts:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array):
+            for doc_id, text in zip(part["doc_id"].array, part["text"].array):
                 ids = encoder.encode(text) + end if text else end
                 total = len(ids) // 4
                 first = total % capacity or capacity

@@ -37,10 +37,10 @@ class TextEncoder:
 
     ``keeps_spaces``: the vocabulary has tokens for white space; otherwise it
     drops white space and lower-cases the text. Strings of special tokens
-    inside a text are ordinary text. The cache holds ``cached_words`` words;
-    the words beyond it are encoded each time."""
+    inside a text are ordinary text. The cache holds ``cached_words`` words
+    that occurred more than once; all others are encoded each time."""
 
-    def __init__(self, path: str, keeps_spaces: bool, cached_words: int = 900_000):
+    def __init__(self, path: str, keeps_spaces: bool, cached_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -69,11 +69,15 @@ def worker_encoder(path: str, keeps_spaces: bool) -> TextEncoder:
 
 class _Words(dict):
     """Ids by word. With kept spaces a word includes the blank before it,
-    unless it starts with a line break."""
+    unless it starts with a line break.
+
+    Most different words of a corpus occur once, so a word is kept from its
+    second time on. Hashes, one byte each, tell that it was met before."""
 
     def __init__(self, encoder: TextEncoder, limit: int):
         super().__init__()
         self.encoder, self.limit = encoder, limit
+        self.met = bytearray(1 << 22)
         self.merge = encoder.tokenizer.model.tokenize
         self.letters = _byte_letters()
         self.marks = {mark: encoder.whole(mark) for mark in ".,"}
@@ -91,6 +95,9 @@ class _Words(dict):
             stem = stem.lower() if not spaced else stem if after_break else " " + stem
             ids = map(_ID, self.merge(stem.encode().decode("latin-1").translate(self.letters)))
             found = self.line_break * after_break + array("I", ids).tobytes()
-        if len(self) < self.limit:
+        place = hash(word) % len(self.met)
+        if not self.met[place]:
+            self.met[place] = 1
+        elif len(self) < self.limit:
             self[word] = found
         return found

@@ -29,6 +29,14 @@ def test_cached_words_give_the_tokenizers_own_ids(name, keeps_spaces, odd_rows):
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_only_recurring_words_are_kept():
+    encoder = TextEncoder(path("byte_bpe_50k.json"), keeps_spaces=True)
+    before = encoder.encode(b"one two three four five")
+    assert len(encoder.known) == 0
+    assert encoder.encode(b"one two three four five") == before
+    assert len(encoder.known) == 5
+
+
 def test_packing_keeps_every_token_once(odd_documents, odd_rows):
     pieces = packing.token_pieces(odd_documents, path("byte_bpe_50k.json"), capacity=64)
     rows = packing.pack(pieces, capacity=64).collect()
