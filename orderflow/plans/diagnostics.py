@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import parse_invoice_time
-from orderflow.operators.apply_changes import key_activity, latest_state, latest_state_as_of
+from orderflow.operators.apply_changes import KEY, SHORT_KEY, full_key, key_activity, latest_state, latest_state_as_of, short_key
 from orderflow.operators.audit import quality_summary as summarize_quality
 from orderflow.operators.audit import schema_audit
 from orderflow.operators.changes import change_operation, is_delete_status, order_line_key
+from orderflow.operators.dealing import combine_by_key
 from orderflow.operators.dedup import EVENT_IDENTITY
 from orderflow.operators.standardize import FIELD_RULES, standardize
 from orderflow.operators.validate import quarantine, rejection_reason, valid_rows
@@ -129,16 +130,18 @@ def collapsed_lines(final: DataFrame) -> DataFrame:
 
 
 def sequence_tie_groups(changes: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in CHANGE_COLUMNS])
-    return (
-        changes.groupBy("order_line_key", "cdc_sequence_ts", "cdc_sequence_batch_id")
-        .agg(
+    rest = [c for c in CHANGE_COLUMNS if c != KEY]
+
+    def ties(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(SHORT_KEY, "cdc_sequence_ts", "cdc_sequence_batch_id").agg(
             _count().alias("events"),
-            F.count_distinct(row).alias("distinct_events"),
+            F.count_distinct(F.struct(*rest)).alias("distinct_events"),
             F.bool_or(F.col("cdc_operation") == "DELETE").alias("has_delete"),
         )
-        .filter(F.col("distinct_events") >= 2)
-    )
+        return groups.filter(F.col("distinct_events") >= 2)
+
+    found = combine_by_key(changes.select(short_key().alias(SHORT_KEY), *rest), [SHORT_KEY], ties)
+    return found.select(full_key().alias(KEY), *found.columns[1:])
 
 
 def deleted_lines(changes: DataFrame) -> DataFrame:

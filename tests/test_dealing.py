@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from orderflow.operators.apply_changes import latest_state
 from orderflow.operators.changes import to_changes
 from orderflow.operators.dealing import combine_by_key
+from orderflow.operators.dedup import newest_per_identity
 from orderflow.operators.standardize import standardize
 from orderflow.operators.validate import valid_rows
+from orderflow.plans.diagnostics import sequence_tie_groups
 from helpers import raw_df, raw_row
 
 
@@ -31,8 +33,10 @@ def test_every_row_counts_whether_its_key_is_frequent_or_not(spark, hot_rows):
     "fold",
     [
         lambda clean: latest_state(to_changes(clean)),
+        newest_per_identity,
+        lambda clean: sequence_tie_groups(to_changes(clean)),
     ],
-    ids=["latest state"],
+    ids=["latest state", "newest delivery", "sequence ties"],
 )
 def test_events_are_shuffled_once_and_not_sorted_before(spark, fold):
     text = plan_text(fold(valid_rows(standardize(raw_df(spark, raw_row(), raw_row(InvoiceNo="124"))))))
