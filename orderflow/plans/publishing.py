@@ -120,7 +120,14 @@ def expect_fail_gate(spark: SparkSession, base_dir: str, store: TableStore | Non
     use_utc(spark)
     raw = read_order_events(spark, base_dir)
     store = store or TableStore(spark, new_work_dir(spark, "fail_gate"))
-    tables = {"standardize_orders": standardize, "daily_sales": _sales}
+    work = TableStore(spark, new_work_dir(spark, "fail_gate_sales"))
+
+    def computed_sales(events: DataFrame) -> DataFrame:
+        # Checking and publishing both read the rows.
+        work.write("daily_sales", _sales(events))
+        return work.read("daily_sales")
+
+    tables = {"standardize_orders": standardize, "daily_sales": computed_sales}
     rows = []
     for name, build in tables.items():
         if not store.exists(name):

@@ -10,6 +10,7 @@ from orderflow.operators.expectations import Expectation, ExpectationFailed, app
 from orderflow.operators.sales import daily_sales
 from orderflow.operators.standardize import standardize
 from orderflow.operators.validate import quarantine, valid_rows
+from orderflow.plans import publishing
 from orderflow.plans.publishing import drop_with_report, expect_fail_gate, write_guarded
 from orderflow.sources.store import TableStore
 from orderflow.sources.tables import RAW_SCHEMA, read_order_events
@@ -104,3 +105,15 @@ def test_a_failed_write_keeps_its_table_and_the_other_write_runs(spark, small, t
     assert store.read("standardize_orders").collect()[0].contents == "old"
     expected = daily_sales(latest_state(to_changes(valid_rows(standardize(raw)))))
     assert _sorted(store.read("daily_sales")) == _sorted(expected)
+
+
+def test_gated_sales_are_computed_once(spark, small, tmp_path, monkeypatch):
+    plans = {}
+
+    def guarded(store, name, df, rule):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return 0
+
+    monkeypatch.setattr(publishing, "try_guarded_write", guarded)
+    expect_fail_gate(spark, small, TableStore(spark, str(tmp_path / "gate")))
+    assert "Exchange" not in plans["daily_sales"]
