@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHANGE_TYPES = ("insert", "delete", "update_preimage", "update_postimage")
@@ -20,14 +20,16 @@ CHANGE_TYPES = ("insert", "delete", "update_preimage", "update_postimage")
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     columns = new.columns
-    others = [c for c in columns if c not in key]
     o = old.select(*columns, F.lit(True).alias("_present")).alias("o")
     n = new.select(*columns, F.lit(True).alias("_present")).alias("n")
     on = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in key])
-    joined = o.join(n, on, "full_outer")
+    return row_changes(o.join(n, on, "full_outer"), columns, key, F.col("o._present").isNotNull(), F.col("n._present").isNotNull())
+
 
-    in_old = F.col("o._present").isNotNull()
-    in_new = F.col("n._present").isNotNull()
+def row_changes(pairs: DataFrame, columns: Sequence[str], key: Sequence[str], in_old: Column, in_new: Column) -> DataFrame:
+    """The feed from one row per key that holds its old row as ``o`` and its new
+    one as ``n``; ``in_old`` and ``in_new`` tell which of them are there."""
+    others = [c for c in columns if c not in key]
     same = reduce(lambda a, b: a & b, [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in others], F.lit(True))
 
     def image(change_type: str, side: str):
@@ -38,7 +40,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
         .when(~in_old & in_new, F.array(image("insert", "n")))
         .otherwise(F.array(image("update_preimage", "o"), image("update_postimage", "n")))
     )
-    changed = joined.filter(~(in_old & in_new) | ~same)
+    changed = pairs.filter((in_old != in_new) | (in_old & ~same))
     return changed.select(F.explode(images).alias("c")).select("c.*")
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.apply_changes import KEY, latest_state, merge_into_state
-from orderflow.operators.change_feed import snapshot_diff
+from orderflow.operators.apply_changes import KEY, latest_state, merge_into_state, states_without
+from orderflow.operators.change_feed import row_changes, snapshot_diff
 from orderflow.operators.expectations import (
     Expectation,
     ExpectationFailed,
@@ -26,12 +26,12 @@ from orderflow.operators.expectations import (
     log_counts,
     violation_report,
 )
-from orderflow.operators.sales import SALES_INPUT_COLUMNS, SALES_KEY, daily_sales
+from orderflow.operators.sales import SALES_COLUMNS, SALES_INPUT_COLUMNS, SALES_KEY, daily_sales
 from orderflow.operators.standardize import standardize
 from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.store import TableStore
-from orderflow.sources.tables import read_order_events, read_stored_state
+from orderflow.sources.tables import CHANGE_COLUMNS, read_order_events, read_stored_state
 
 # Expectations checked on the standardized table.
 CLEAN_EXPECTATIONS = {
@@ -137,22 +137,38 @@ def expect_fail_gate(spark: SparkSession, base_dir: str, store: TableStore | Non
     return spark.createDataFrame(rows, "dataset string, rule_name string, violations long, failed boolean")
 
 
+def _after_cutoff() -> Column:
+    return ~F.coalesce(F.col("ingest_ts") < F.to_timestamp(F.lit(FEED_CUTOFF)), F.lit(False))
+
+
+def sales_feed(changes: DataFrame, later: Column) -> DataFrame:
+    """Row changes of daily sales when the ``later`` rows join the other
+    changes. Both snapshots come from one fold and one aggregation."""
+    states = states_without(changes, later, keep=SALES_INPUT_COLUMNS)
+    snapshots = F.array(F.struct(F.lit("o").alias("snapshot"), F.col("without").alias("line")), F.struct(F.lit("n").alias("snapshot"), F.col("whole").alias("line")))
+    lines = states.select(F.explode(snapshots).alias("s")).filter("s.line is not null").select("s.snapshot", "s.line.*")
+    sales = daily_sales(lines, within=["snapshot"])
+    sides = [F.max(F.when(F.col("snapshot") == side, F.struct(*SALES_COLUMNS))).alias(side) for side in ("o", "n")]
+    # Grouped by other names, as both sides hold the key.
+    pairs = sales.groupBy(*[F.col(c).alias(f"_{c}") for c in SALES_KEY]).agg(*sides)
+    return row_changes(pairs, SALES_COLUMNS, SALES_KEY, F.col("o").isNotNull(), F.col("n").isNotNull())
+
+
+def state_feed(changes: DataFrame, later: Column) -> DataFrame:
+    """Row changes of the latest state when the ``later`` rows join the other
+    changes."""
+    pairs = states_without(changes, later).filter("touched").select(F.col("without").alias("o"), F.col("whole").alias("n"))
+    return row_changes(pairs, CHANGE_COLUMNS, [KEY], F.col("o").isNotNull(), F.col("n").isNotNull())
+
+
 def sales_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row changes of daily sales between the pre-cut-off snapshot and now."""
-    use_utc(spark)
-    raw = read_order_events(spark, base_dir)
-    return snapshot_diff(_sales(_before_cutoff(raw)), _sales(raw), SALES_KEY)
+    return sales_feed(build_changes(_clean(spark, base_dir)), _after_cutoff())
 
 
 def latest_state_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row changes of the latest order state between the cut-off and now."""
-    use_utc(spark)
-    raw = read_order_events(spark, base_dir)
-
-    def state(events: DataFrame) -> DataFrame:
-        return latest_state(build_changes(standardize(events)))
-
-    return snapshot_diff(state(_before_cutoff(raw)), state(raw), ["order_line_key"])
+    return state_feed(build_changes(_clean(spark, base_dir)), _after_cutoff())
 
 
 def touched_days(job: OrderTablesJob, changes: DataFrame) -> list[date]:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.apply_changes import KEY, latest_state
-from orderflow.operators.change_feed import snapshot_diff
+from orderflow.operators.apply_changes import KEY, states_without
+from orderflow.operators.change_feed import row_changes
 from orderflow.operators.standardize import standardize
 from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.store import TableStore
-from orderflow.sources.tables import read_order_events
+from orderflow.sources.tables import CHANGE_COLUMNS, read_order_events
 
 # Deliveries of this time were faulty: from the first instant to before the second.
 FAULTY_DELIVERIES = ("2026-03-01 00:00:00", "2026-04-01 00:00:00")
@@ -30,8 +30,8 @@ def delivered_between(start: str, end: str) -> Column:
 
 def withdrawal_feed(log: DataFrame, faulty: Column) -> DataFrame:
     """Row changes of the latest state when the ``faulty`` rows leave the log."""
-    events = log.join(log.filter(faulty).select(KEY).distinct(), KEY, "left_semi")
-    return snapshot_diff(latest_state(events), latest_state(events.filter(~faulty)), [KEY])
+    pairs = states_without(log, faulty).filter("touched").select(F.col("whole").alias("o"), F.col("without").alias("n"))
+    return row_changes(pairs, CHANGE_COLUMNS, [KEY], F.col("o").isNotNull(), F.col("n").isNotNull())
 
 
 def withdraw(job: OrderTablesJob, faulty: Column) -> DataFrame:
