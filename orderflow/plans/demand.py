@@ -86,4 +86,4 @@ def forecast_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected weekly units of each product in the next four weeks."""
     use_utc(spark)
     changes = build_changes(standardize(read_order_events(spark, base_dir)))
-    return product_demand(latest_state_as_of(changes, f"{FORECAST_FROM} 00:00:00"))
+    return product_demand(latest_state_as_of(changes, f"{FORECAST_FROM} 00:00:00", keep=["stock_code", "order_date", "quantity"]))
