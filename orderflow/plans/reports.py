@@ -27,6 +27,10 @@ from orderflow.session import use_utc
 from orderflow.sources.tables import read_order_events
 
 
+# What tells a purchase and its time.
+PURCHASE_COLUMNS = ["invoice_no", "stock_code", "customer_id", "invoice_timestamp", "order_date"]
+
+
 def _gross(c: str = "line_amount") -> Column:
     return money_sum(c)
 
@@ -252,6 +256,12 @@ def approx_daily_counts_report(latest: DataFrame, log2_slots: int = 12) -> DataF
     )
 
 
+def is_product_return() -> Column:
+    """Whether an event is on a return invoice and isn't cancelled. Only columns
+    that identify an event decide, so all its deliveries agree."""
+    return F.col("invoice_no").startswith("C") & (F.col("quantity") < 0) & ~is_delete_status()
+
+
 def returns_with_purchases(final: DataFrame, latest: DataFrame) -> DataFrame:
     """Each returned product with the customer's last purchase before it.
 
@@ -260,7 +270,7 @@ def returns_with_purchases(final: DataFrame, latest: DataFrame) -> DataFrame:
     no pairs are made. Returns without a customer have no purchase; they are
     spread by their own key."""
     returns = (
-        final.filter(F.col("invoice_no").startswith("C") & (F.col("quantity") < 0) & ~is_delete_status())
+        final.filter(is_product_return())
         .groupBy("invoice_no", "stock_code", "customer_id", "invoice_timestamp")
         .agg((-F.sum("quantity")).alias("returned_units"), money_sum(-F.col("line_amount")).alias("returned_amount"))
     )
@@ -488,4 +498,6 @@ def match_returns_to_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Returned products and the purchase each most likely came from."""
     use_utc(spark)
     clean = standardize(read_order_events(spark, base_dir))
-    return returns_with_purchases(build_final(clean), latest_state(build_changes(clean), keep=SALES_INPUT_COLUMNS))
+    # Other events need not be deduplicated.
+    returned = build_final(clean.filter(is_product_return()))
+    return returns_with_purchases(returned, latest_state(build_changes(clean), keep=PURCHASE_COLUMNS))

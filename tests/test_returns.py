@@ -4,11 +4,11 @@ import math
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from helpers import raw_df, raw_row, ts
+from helpers import canonical, raw_df, raw_row, ts
 from orderflow.operators.apply_changes import latest_state
 from orderflow.operators.standardize import standardize
 from orderflow.plans.orders import build_changes, build_final
-from orderflow.plans.reports import returns_with_purchases
+from orderflow.plans.reports import match_returns_to_purchases, returns_with_purchases
 from orderflow.sources.tables import read_order_events
 
 
@@ -58,3 +58,10 @@ def test_ties_missing_customers_and_later_purchases(spark):
         )
     )
     assert [(r[2], r[4], r[6], r[8]) for r in found] == [(101, 2, "9", 0), (None, 2, None, None)]
+
+
+def test_only_returns_are_deduplicated(spark, small):
+    clean = standardize(read_order_events(spark, small))
+    found = match_returns_to_purchases(spark, small)
+    assert canonical(found) == canonical(returns_with_purchases(build_final(clean), latest_state(build_changes(clean))))
+    assert "StringStartsWith(InvoiceNo,C)" in found._jdf.queryExecution().executedPlan().toString()
