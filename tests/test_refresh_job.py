@@ -5,7 +5,14 @@ from helpers import canonical
 from orderflow.operators.expectations import ExpectationFailed
 from orderflow.operators.standardize import standardize
 from orderflow.sources.store import clustered
-from orderflow.plans.orders import OrderTablesJob, build_changes, build_final, expectation_log_rows
+from orderflow.plans.orders import (
+    OrderTablesJob,
+    build_changes,
+    build_final,
+    expectation_log,
+    expectation_log_rows,
+    final_rule_inputs,
+)
 from orderflow.operators.apply_changes import latest_state
 from orderflow.sources.store import TableStore
 from orderflow.sources.tables import read_order_events
@@ -94,3 +101,11 @@ def test_clustered_write_splits_a_hot_key(spark):
         spark.conf.set(merging, "true")
     assert len({r["part"] for r in parts if r["customer"] == 7}) > 1
     assert len(parts) == 9000
+
+
+def test_expectations_are_counted_without_columns_that_no_rule_reads(spark, small):
+    clean = standardize(read_order_events(spark, small))
+    changes = build_changes(clean)
+    expected = expectation_log_rows(changes, build_final(clean), latest_state(changes))
+    assert canonical(expectation_log(spark, small)) == canonical(expected)
+    assert not {"product_description", "rescued_data"} & set(final_rule_inputs(clean).columns)
