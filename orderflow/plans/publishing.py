@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators.apply_changes import KEY, latest_state, merge_into_state, states_without
+from orderflow.operators.apply_changes import KEY, latest_state, states_without
 from orderflow.operators.change_feed import row_changes, snapshot_diff
 from orderflow.operators.expectations import (
     Expectation,
@@ -28,7 +28,7 @@ from orderflow.operators.expectations import (
 )
 from orderflow.operators.sales import SALES_COLUMNS, SALES_INPUT_COLUMNS, SALES_KEY, daily_sales
 from orderflow.operators.standardize import standardize
-from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes
+from orderflow.plans.orders import CLUSTER_BY, OrderTablesJob, build_changes, merge_near_customers
 from orderflow.session import new_work_dir, use_utc
 from orderflow.sources.store import TableStore
 from orderflow.sources.tables import CHANGE_COLUMNS, read_order_events, read_stored_state
@@ -194,7 +194,7 @@ def refresh_sales(job: OrderTablesJob, changes: DataFrame) -> DataFrame:
     the same changes again alters nothing and gives no rows. If the merged
     state fails a ``fail`` rule of daily sales, the published sales stay."""
     days = touched_days(job, changes)
-    latest = job.live_rows(merge_into_state(job.store.read("latest_order_state"), changes))
+    latest = job.live_rows(*merge_near_customers(job.store.read("latest_order_state"), changes))
     job.daily_sales(latest, job.last_counts, days)
     before, after = (job.store.read("daily_sales", back).filter(F.col("order_date").isin(days)) for back in (1, 0))
     return snapshot_diff(before, after, SALES_KEY)
